@@ -561,6 +561,7 @@ def run_consumer_routes(spark: SparkSession, folder: str) -> DataFrame:
         archive_root=f"{run_dir}/archive",
         checkpoint_root=f"{run_dir}/checkpoints",
         database_root=f"{run_dir}/warehouse",
+        database_name=run_database,
     )
 
 

@@ -8,6 +8,7 @@ a batch over the same records give the same rows.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -105,7 +106,7 @@ def topic_to_keyed(
     lines = parsed_lines(records)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        seen = Observation(f"ingest_{batch_id}")
+        seen = Observation(f"ingest_{uuid.uuid4().hex}")
         observed = batch.observe(
             seen,
             F.count(F.lit(1)).alias("lines"),
@@ -147,12 +148,17 @@ def topic_to_table(
 ) -> RouteRun:
     """Append every payload line to a columnar warehouse table; malformed lines become NULL rows.
 
-    Names are trimmed and quoted.  The database and table are created if missing.  Spark's
-    file sink commits each micro-batch exactly once through the checkpoint.
+    Names are trimmed and quoted.  The database and table are created if missing and owned by
+    this route's checkpoint; another stream or a batch writer is refused.  Spark's file sink
+    commits each micro-batch exactly once through the checkpoint.
     """
     catalog_sink.ensure_database(spark, database, database_location)
-    run = RouteRun(outcome=catalog_sink.ensure_table(spark, database, table, columns, writer=catalog_sink.STREAM_WRITER))
-    catalog_sink.check_writer(spark, database, table, catalog_sink.STREAM_WRITER)
+    run = RouteRun(
+        outcome=catalog_sink.ensure_table(
+            spark, database, table, columns, writer=catalog_sink.STREAM_WRITER, checkpoint=checkpoint
+        )
+    )
+    catalog_sink.check_writer(spark, database, table, catalog_sink.STREAM_WRITER, checkpoint)
     lines = parsed_lines(records)
     ok = is_valid_record("fields", len(columns))
     rows = lines.observe(
