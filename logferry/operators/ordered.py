@@ -2,9 +2,11 @@
 
 A topic partition is a group ordered by offset, and one partition may hold a large share of
 all records.  A window over the whole group would send it to a single task.  These helpers
-cut each group into offset buckets of bounded width, run the window inside a bucket, and
-carry what crosses a bucket boundary with a second window over per-bucket summaries (one
-row per bucket, so small).  Each task then holds at most ``width`` rows of a group.
+cut each group into offset buckets of bounded width, hash-partition once by (group, bucket),
+run the window inside a bucket, and carry what crosses a bucket boundary with a second window
+over per-bucket summaries.  The summaries are aggregated straight from the input and combine
+map-side, so their shuffle carries one row per bucket and task.  Each task then holds at most
+``width`` distinct rows of a group, and copies of a row are dropped inside the same stage.
 """
 
 from __future__ import annotations
@@ -16,19 +18,24 @@ from pyspark.sql.window import Window
 DEFAULT_WIDTH = 1 << 20
 
 
-def _bucketed(df: DataFrame, order: str, width: int) -> DataFrame:
+def _tagged(df: DataFrame, order: str, width: int) -> DataFrame:
     return df.withColumn("_bucket", F.floor(F.col(order) / F.lit(width)))
 
 
+def _bucketed(tagged: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Rows partitioned by (group, bucket), one row per order value: the only large shuffle."""
+    return tagged.repartition(*group, "_bucket").dropDuplicates([*group, "_bucket", order])
+
+
 def next_value(df: DataFrame, group: list[str], order: str, out: str, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Adds ``out``: the smallest ``order`` value above this row's in the same group (NULL if none).
+    """One row per (group, ``order``) with ``out``: the next greater ``order`` value in the group.
 
-    ``order`` must be unique within a group.
+    Rows sharing group and ``order`` are taken as copies; NULL when there is no next value.
     """
-    local = _bucketed(df, order, width)
+    tagged = _tagged(df, order, width)
     in_bucket = Window.partitionBy(*group, "_bucket").orderBy(order)
-    local = local.withColumn("_next", F.lead(order).over(in_bucket))
-    firsts = local.groupBy(*group, "_bucket").agg(F.min(order).alias("_first"))
+    local = _bucketed(tagged, group, order).withColumn("_next", F.lead(order).over(in_bucket))
+    firsts = tagged.groupBy(*group, "_bucket").agg(F.min(order).alias("_first"))
     across = Window.partitionBy(*group).orderBy("_bucket")
     following = firsts.select(*group, "_bucket", F.lead("_first").over(across).alias("_following"))
     joined = local.join(following, [*group, "_bucket"], "left")
@@ -38,14 +45,14 @@ def next_value(df: DataFrame, group: list[str], order: str, out: str, width: int
 def max_before(
     df: DataFrame, group: list[str], order: str, value: str, out: str, width: int = DEFAULT_WIDTH
 ) -> DataFrame:
-    """Adds ``out``: the greatest ``value`` among rows of the group with a lower ``order`` (NULL if none).
+    """One row per (group, ``order``) with ``out``: the greatest ``value`` at a lower ``order``.
 
-    ``order`` must be unique within a group.
+    Rows sharing group and ``order`` are taken as copies; NULL when no lower row exists.
     """
-    local = _bucketed(df, order, width)
+    tagged = _tagged(df, order, width)
     in_bucket = Window.partitionBy(*group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = local.withColumn("_local", F.max(value).over(in_bucket))
-    tops = local.groupBy(*group, "_bucket").agg(F.max(value).alias("_top"))
+    local = _bucketed(tagged, group, order).withColumn("_local", F.max(value).over(in_bucket))
+    tops = tagged.groupBy(*group, "_bucket").agg(F.max(value).alias("_top"))
     earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = tops.select(*group, "_bucket", F.max("_top").over(earlier).alias("_carried"))
     joined = local.join(carried, [*group, "_bucket"], "left")

@@ -56,9 +56,8 @@ def partition_offset_ranges(records: DataFrame) -> DataFrame:
 
 def partition_offset_gaps(records: DataFrame, width: int | None = None) -> DataFrame:
     """Runs of missing offsets strictly between present offsets of each partition."""
-    offsets = records.select(*RECORD_ID).distinct()
     kwargs = {"width": width} if width else {}
-    nxt = next_value(offsets, PARTITION, "offset", "next_offset", **kwargs)
+    nxt = next_value(records.select(*RECORD_ID), PARTITION, "offset", "next_offset", **kwargs)
     return nxt.where(F.col("next_offset") > F.col("offset") + 1).select(
         *PARTITION,
         (F.col("offset") + 1).alias("gap_start"),
@@ -138,9 +137,8 @@ def consumer_lag(routes: DataFrame, specs: DataFrame, commits: DataFrame, record
 
 def out_of_order_records(records: DataFrame, width: int | None = None) -> DataFrame:
     """Records whose time is earlier than that of some lower offset, with the lateness in µs."""
-    distinct = distinct_records(records, ["timestamp"])
     kwargs = {"width": width} if width else {}
-    marked = max_before(distinct, PARTITION, "offset", "timestamp", "latest_before", **kwargs)
+    marked = max_before(records.select(*RECORD_ID, "timestamp"), PARTITION, "offset", "timestamp", "latest_before", **kwargs)
     return marked.where(F.col("latest_before") > F.col("timestamp")).select(
         *RECORD_ID,
         "timestamp",
