@@ -504,7 +504,7 @@ def topic_to_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     if not run.counts.get("archived"):
         return spark.createDataFrame([], "topic string, payload string")
-    return spark.read.parquet(manifest).select("topic", "payload")
+    return spark.read.schema("topic string, payload string").parquet(manifest).select("topic", "payload")
 
 
 def topic_to_console(spark: SparkSession, folder: str) -> DataFrame:
@@ -512,7 +512,7 @@ def topic_to_console(spark: SparkSession, folder: str) -> DataFrame:
     run_dir = new_run_dir(spark, "topic-to-console")
     transcript = f"{run_dir}/transcript"
     consumers.topic_to_console(spark, _stream(spark, folder, [REPLAY_TOPIC]), f"{run_dir}/checkpoint", transcript=transcript)
-    return spark.read.schema("line string").parquet(transcript)
+    return spark.read.schema("line string").parquet(transcript).select("line")
 
 
 def stream_resume_groups(spark: SparkSession, folder: str) -> DataFrame:

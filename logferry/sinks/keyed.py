@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,20 +22,25 @@ def ensure_keyed_table(spark: SparkSession, table: KeyedTable, family: str, name
     """
     if read_descriptor(spark, table) is not None:
         return "existing"
-    spark.createDataFrame([], KEYED_CELL_SCHEMA).write.mode("append").partitionBy("family").parquet(table.cells_path)
     descriptor = spark.createDataFrame([(name or table.path.rstrip("/").rsplit("/", 1)[-1], [family])], "name string, families array<string>")
     descriptor.coalesce(1).write.mode("errorifexists").json(table.descriptor_path)
     return "created"
 
 
-def append_cells(table: KeyedTable, cells: DataFrame, compression: str = "snappy") -> None:
-    """Append cell versions.  Rows of one family land in that family's folder."""
+def append_cells(table: KeyedTable, cells: DataFrame, batch_tag: str | None = None, compression: str = "snappy") -> None:
+    """Add cell versions as one write batch of the table, split by family.
+
+    Each write lands in its own ``batch=<tag>`` folder, replaced if it exists: a micro-batch
+    replayed after a failure passes the same tag and overwrites its own cells instead of
+    adding copies.  Without a tag the batch gets a fresh one.
+    """
+    tag = batch_tag or uuid.uuid4().hex
     (
         cells.select(*CELL_COLUMNS)
-        .write.mode("append")
+        .write.mode("overwrite")
         .option("compression", compression)
         .partitionBy("family")
-        .parquet(table.cells_path)
+        .parquet(f"{table.cells_path}/batch={tag}")
     )
 
 
@@ -45,6 +52,7 @@ def upsert_records(
     family: str = DEFAULT_FAMILY,
     fields: list[str] = LOG_RECORD_COLUMNS,
     qualifiers: list[str] = KEYED_QUALIFIERS,
+    batch_tag: str | None = None,
 ) -> None:
     """Upsert records by row key: the latest record of each key writes all its qualifiers.
 
@@ -53,4 +61,4 @@ def upsert_records(
     one row per task, not one per record.  Stored cells with a greater version still win on read.
     """
     latest = latest_record_per_key(records, key=key, version=version, fields=fields)
-    append_cells(table, record_cells(latest, family=family, fields=fields, qualifiers=qualifiers))
+    append_cells(table, record_cells(latest, family=family, fields=fields, qualifiers=qualifiers), batch_tag=batch_tag)

@@ -2,9 +2,10 @@
 
 A keyed table at ``path`` holds:
 
-* ``path/cells`` - every written cell version, partitioned by ``family``: row key, qualifier,
-  value, cell time ``ts_ms`` and the ``version`` that orders writes.  Writes only append;
-  readers take the greatest version of each cell, so replayed writes change nothing.
+* ``path/cells/batch=<tag>/family=<family>`` - every written cell version: row key,
+  qualifier, value, cell time ``ts_ms`` and the ``version`` that orders writes.  Each write is
+  a new batch folder; readers take the greatest version of each cell, and a replayed write
+  replaces its own batch folder.
 * ``path/descriptor`` - one JSON row naming the table and its column families.
 
 Cell tables from elsewhere (``row_key, family, qualifier, value, ts_ms``) are read as
@@ -42,20 +43,30 @@ def read_descriptor(spark: SparkSession, table: KeyedTable) -> dict | None:
     try:
         rows = spark.read.schema("name string, families array<string>").json(table.descriptor_path).take(1)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        if _missing(exc):
             return None
         raise
     return rows[0].asDict() if rows else None
 
 
+def _missing(exc: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)
+
+
 def read_cells(spark: SparkSession, table: KeyedTable) -> DataFrame:
-    """Every stored cell version of a keyed table."""
-    return (
-        spark.read.schema(KEYED_CELL_SCHEMA)
-        .option("basePath", table.cells_path)
-        .parquet(table.cells_path)
-        .select(*[f.name for f in KEYED_CELL_SCHEMA.fields])
-    )
+    """Every stored cell version of a keyed table (none before the first write)."""
+    columns = [f.name for f in KEYED_CELL_SCHEMA.fields]
+    try:
+        return (
+            spark.read.schema(KEYED_CELL_SCHEMA)
+            .option("basePath", table.cells_path)
+            .parquet(table.cells_path)
+            .select(*columns)
+        )
+    except AnalysisException as exc:
+        if not _missing(exc):
+            raise
+    return spark.createDataFrame([], KEYED_CELL_SCHEMA)
 
 
 def versioned(cells: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ a batch over the same records give the same rows.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass, field
 
@@ -63,6 +64,11 @@ def _finish(run: RouteRun, query: StreamingQuery, available_now: bool) -> RouteR
     return run
 
 
+def route_tag(checkpoint: str) -> str:
+    """A stable short name for a route, from its checkpoint location."""
+    return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
+
+
 def line_version() -> F.Column:
     """Write order of a line: record time, then topic, partition, offset and line position."""
     return F.struct(
@@ -99,11 +105,14 @@ def topic_to_keyed(
     the prefix and that one field.  The newest line of a key wins by ``line_version()``, which
     comes from the record itself, so the result does not depend on how the stream is cut into
     micro-batches, and replayed batches write cells with equal versions (no change on read).
-    Malformed lines are counted, and also appended to the ``quarantine`` Parquet folder if given.
-    With ``key_log`` the distinct row keys of each micro-batch are appended there.
+    Malformed lines are counted, and also written to the ``quarantine`` Parquet folder if given.
+    With ``key_log`` the distinct row keys of each micro-batch are written there.  Every output
+    of a micro-batch goes to a folder named by the route and batch id, so a replayed batch
+    replaces what it wrote before.
     """
     run = RouteRun(outcome=ensure_keyed_table(spark, table, family))
     lines = parsed_lines(records)
+    route = route_tag(checkpoint)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         seen = Observation(f"ingest_{uuid.uuid4().hex}")
@@ -118,13 +127,14 @@ def topic_to_keyed(
             key = row_key("fields", key_prefix) if key_field is None else F.concat(
                 F.lit(key_prefix + "-"), F.get("fields", key_field)
             )
-            upsert_records(table, valid, version=line_version(), key=key, family=family)
+            tag = f"{route}-{batch_id}"
+            upsert_records(table, valid, version=line_version(), key=key, family=family, batch_tag=tag)
             if key_log:
-                valid.select(key.alias("row_key")).distinct().write.mode("append").parquet(key_log)
+                valid.select(key.alias("row_key")).distinct().write.mode("overwrite").parquet(f"{key_log}/batch={tag}")
             if quarantine:
                 observed.where(~is_valid_record("fields")).select(
                     "topic", "partition", "offset", F.col("pos").cast("int").alias("pos"), "line", F.col("n_fields").cast("int")
-                ).write.mode("append").parquet(quarantine)
+                ).write.mode("overwrite").parquet(f"{quarantine}/batch={tag}")
             metrics = seen.get
             run.add("lines", metrics.get("lines"))
             run.add("malformed", metrics.get("malformed"))
@@ -187,8 +197,8 @@ def topic_to_files(
     """Archive raw decoded payloads as text, one folder per topic and micro-batch.
 
     See ``logferry.sinks.text.archive_batch`` for the folder names.  With ``manifest`` the
-    archived ``(topic, payload)`` rows are also appended there as Parquet, which keeps payloads
-    that hold line breaks recoverable record by record.
+    archived ``(topic, payload)`` rows are also written there as Parquet, one folder per
+    micro-batch, which keeps payloads that hold line breaks recoverable record by record.
     """
     run = RouteRun()
     decoded = records.select("topic", "timestamp", decode_utf8("value").alias("value"))
@@ -198,9 +208,9 @@ def topic_to_files(
         run.add("folders", len(folders))
         run.add("archived", archived)
         if manifest and folders:
-            batch.where(F.col("value").isNotNull()).select(
-                "topic", F.col("value").alias("payload"), F.lit(batch_id).alias("batch_id")
-            ).write.mode("append").parquet(manifest)
+            batch.where(F.col("value").isNotNull()).select("topic", F.col("value").alias("payload")).write.mode(
+                "overwrite"
+            ).parquet(f"{manifest}/batch={batch_id}")
 
     query = _start(decoded.writeStream.foreachBatch(archive), checkpoint, available_now, processing_time).start()
     return _finish(run, query, available_now)
@@ -237,7 +247,7 @@ def topic_to_console(
         print(f"Batch: {batch_id}")
         print("-------------------------------------------")
         batch.show(num_rows, truncate=False)
-        batch.write.mode("append").parquet(transcript)
+        batch.write.mode("overwrite").parquet(f"{transcript}/batch={batch_id}")
 
     query = _start(traced.writeStream.foreachBatch(show), checkpoint, available_now, processing_time).start()
     return _finish(run, query, available_now)
