@@ -75,3 +75,21 @@ def test_stale_versions_count_copies_once(spark):
         [("r", "cf", "q", "old", 1), ("r", "cf", "q", "old", 1), ("r", "cf", "q", "new", 2), ("r", "cf", "p", "x", 1)], CELLS
     )
     assert [tuple(r) for r in ops.stale_versions(cells).collect()] == [("r", 1, 2, 3)]
+
+
+def test_replayed_batch_replaces_its_cells(spark, tmp_root):
+    kt = KeyedTable(f"{tmp_root}/keyed-{uuid.uuid4().hex}")
+    ensure_keyed_table(spark, kt, "cf")
+    df, version = _records(spark, [("a", 1000, 1, *"abcdefg")])
+    upsert_records(kt, df, version=version, key=F.col("k"), batch_tag="route-0")
+    upsert_records(kt, df, version=version, key=F.col("k"), batch_tag="route-0")
+    assert read_cells(spark, kt).count() == 7
+    upsert_records(kt, df, version=version, key=F.col("k"), batch_tag="route-1")
+    assert read_cells(spark, kt).count() == 14
+    assert ops.current_cells(read_cells(spark, kt)).count() == 7
+
+
+def test_table_without_writes_reads_empty(spark, tmp_root):
+    kt = KeyedTable(f"{tmp_root}/keyed-{uuid.uuid4().hex}")
+    ensure_keyed_table(spark, kt, "cf")
+    assert read_cells(spark, kt).count() == 0
