@@ -146,3 +146,17 @@ def test_archive_folders_named_by_topic_millis_and_batch(spark, tmp_root):
     assert empty == [] and n0 == 0
     texts = [r[0] for r in spark.read.text(folders[0], wholetext=True).collect()]
     assert sorted("".join(texts).split("\n")) == sorted(["a", "b", "", ""])
+
+
+def test_pattern_and_list_subscriptions_agree(spark, tmp_root):
+    from logferry.streaming.groups import subscribed_records
+
+    source = TopicTable(f"{data_root()}/sf0.01", "topic_records.parquet")
+    by_list = subscribed_records(
+        spark, source, f"{tmp_root}/sub-{uuid.uuid4().hex}", f"{tmp_root}/ck-{uuid.uuid4().hex}", topics=["logs.app", "logs.audit"]
+    )
+    by_pattern = subscribed_records(
+        spark, source, f"{tmp_root}/sub-{uuid.uuid4().hex}", f"{tmp_root}/ck-{uuid.uuid4().hex}", pattern=r"^logs\.a"
+    )
+    assert sorted(spark_rows(by_list)) == sorted(spark_rows(by_pattern))
+    assert {r[0] for r in spark_rows(by_pattern)} == {"logs.app", "logs.audit"}

@@ -71,3 +71,16 @@ def test_unknown_compression_is_raised(spark, tmp_root):
     msgs = messages(spark.createDataFrame([("v",)], "v string"), "t", value=F.col("v"))
     with pytest.raises(ValueError):
         publish(spark, msgs, target, TopicSettings("t", 1, "brotli9", "all", 3, 0))
+
+
+def test_null_key_parameter_gives_null_keys(spark, tmp_root):
+    from logferry.plans.publishing import file_messages
+
+    lines = spark.createDataFrame([("a$b",), ("",), ("  ",)], "value string")
+    msgs = file_messages(lines, "t", None)
+    assert [r["key"] for r in msgs.collect()] == [None, None, None]
+    target = TopicTable(f"{tmp_root}/topic-{uuid.uuid4().hex}")
+    publish(spark, msgs, target, TopicSettings("t", 2, "none", "0", 0, 0))
+    out = read_topic_records(spark, target, topics=["t"]).collect()
+    assert sorted(bytes(r["value"]) for r in out) == [b"", b"  ", b"a$b"]
+    assert all(r["key"] is None for r in out)
