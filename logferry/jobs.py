@@ -10,9 +10,12 @@ create get a run suffix so that repeated runs in one session never mix.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logferry.functions.render import delimited_row, keyed_row_json, keyed_row_summary
 from logferry.functions.text import decode_utf8, split_fields
 from logferry.operators import keyed as keyed_ops
 from logferry.operators import parse
@@ -250,15 +253,11 @@ def stale_cell_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def render_keyed_rows_json(spark: SparkSession, folder: str) -> DataFrame:
-    from logferry.functions.render import keyed_row_json
-
     rows = keyed_ops.scan_rows(_cells(spark, folder), with_time=False, ordered=False)
     return rows.select("row_key", keyed_row_json("row_key", "cells").alias("json"))
 
 
 def render_keyed_rows_summary(spark: SparkSession, folder: str) -> DataFrame:
-    from logferry.functions.render import keyed_row_summary
-
     rows = keyed_ops.scan_rows(_cells(spark, folder), with_time=True, ordered=False)
     return rows.select("row_key", keyed_row_summary("row_key", "cells").alias("summary"))
 
@@ -322,8 +321,6 @@ def backfill_lines(spark: SparkSession, kt: KeyedTable, lines: DataFrame) -> Dat
     Only new cell versions are appended; untouched rows are not rewritten.  Returns the merged
     state as ``row_key, family, qualifier, value``.
     """
-    import time
-
     stored_max = read_cells(spark, kt).agg(F.max("ts_ms")).first()[0]
     write_ms = max(int(time.time() * 1000), int(stored_max or 0) + 1)
     upsert_lines(kt, lines, write_ts_ms=write_ms)
@@ -483,8 +480,6 @@ def topic_to_table_preset11(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_export_reingest(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouse rows exported as delimited lines, published, consumed back and landed."""
-    from logferry.functions.render import delimited_row
-
     rows = _app_logs(spark, folder)
     topic = "logs.audit"
     msgs = messages(rows, topic, value=delimited_row(*APP_LOG_COLUMNS))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logferry.operators.keyed import latest_record_per_key, record_cells
 from logferry.schemas import DEFAULT_FAMILY, KEYED_CELL_SCHEMA, KEYED_QUALIFIERS, LOG_RECORD_COLUMNS
