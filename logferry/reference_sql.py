@@ -78,7 +78,7 @@ FROM t
 
 TOPIC_HOURLY_VOLUME = """
 WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records)
-SELECT topic, date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS "hour", count(*) AS records,
+SELECT topic, date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS "hour", count(*) AS records,
        count(*) FILTER (WHERE "value" IS NULL) AS null_values,
        CAST(sum(coalesce(octet_length("key"), 0) + coalesce(octet_length("value"), 0)) AS BIGINT) AS bytes,
        coalesce(max(octet_length("value")), 0) AS max_value_bytes
