@@ -161,6 +161,16 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def consumer_time_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How far behind each configured group is, in records and in time, per partition."""
+    return topic_ops.consumer_time_lag(
+        table(spark, folder, "consumer_routes"),
+        table(spark, folder, "topic_specs"),
+        table(spark, folder, "offset_commits"),
+        topic_records(spark, folder),
+    )
+
+
 def out_of_order_records(spark: SparkSession, folder: str) -> DataFrame:
     return topic_ops.out_of_order_records(topic_records(spark, folder))
 
@@ -248,6 +258,11 @@ def latest_column_value(spark: SparkSession, folder: str) -> DataFrame:
     return keyed_ops.latest_column(_cells(spark, folder), DEFAULT_FAMILY, "LogC3")
 
 
+def keyed_family_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per family and qualifier of the keyed table: rows, versions, stale versions and bytes."""
+    return keyed_ops.family_usage(_cells(spark, folder))
+
+
 def stale_cell_versions(spark: SparkSession, folder: str) -> DataFrame:
     return keyed_ops.stale_versions(_cells(spark, folder))
 

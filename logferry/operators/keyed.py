@@ -142,6 +142,32 @@ def stale_versions(cells: DataFrame) -> DataFrame:
     )
 
 
+def family_usage(cells: DataFrame) -> DataFrame:
+    """Per family and qualifier: rows holding the column, versions, stale versions and bytes.
+
+    ``current_bytes`` are the UTF-8 bytes of current values, ``stale_bytes`` those of superseded
+    versions; copies of one version count once.  Combinable aggregations only, so a hot row or
+    column never lands whole in one task.
+    """
+    per_version = cells.groupBy(*CELL_KEY, "ts_ms").agg(F.max(F.octet_length("value")).alias("bytes"))
+    per_cell = per_version.groupBy(*CELL_KEY).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.sum("bytes").alias("bytes"),
+        F.max_by(F.col("bytes"), F.col("ts_ms")).alias("current_bytes"),
+    )
+    usage = per_cell.groupBy("family", "qualifier").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("versions").alias("versions"),
+        F.sum(F.col("versions") - 1).alias("stale_versions"),
+        F.sum("current_bytes").alias("current_bytes"),
+        F.sum(F.col("bytes") - F.col("current_bytes")).alias("stale_bytes"),
+    )
+    return usage.select(
+        "family", "qualifier", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
+                                 ("rows", "versions", "stale_versions", "current_bytes", "stale_bytes")]
+    )
+
+
 def row_key_collisions(valid_lines: DataFrame) -> DataFrame:
     """Row keys produced by two or more distinct field tuples, with tuple and line counts.
 

@@ -135,6 +135,44 @@ def consumer_lag(routes: DataFrame, specs: DataFrame, commits: DataFrame, record
     )
 
 
+def consumer_time_lag(routes: DataFrame, specs: DataFrame, commits: DataFrame, records: DataFrame) -> DataFrame:
+    """Per group and partition: unread records, the time of the oldest unread record, the time of
+    the newest record, and how far behind the group is in time (microseconds; NULL when nothing
+    is unread).
+
+    Unread follows ``consumer_lag``: offsets at or after the committed position, or everything
+    without a commit when the group starts at the oldest record.
+    """
+    positions = group_positions(routes, specs, commits)
+    threshold = F.when(F.col("committed").isNotNull(), F.col("committed")).when(
+        F.col("start_earliest"), F.lit(LONG_MIN)
+    )
+    readers = broadcast_if_bounded(
+        positions.select("group_id", *PARTITION, threshold.alias("from_offset")).where(F.col("from_offset").isNotNull())
+    )
+    offsets = distinct_records(records, ["timestamp"])
+    newest = offsets.groupBy(*PARTITION).agg(F.max("timestamp").alias("newest_ts"))
+    unread = (
+        offsets.join(readers, PARTITION)
+        .where(F.col("offset") >= F.col("from_offset"))
+        .groupBy("group_id", *PARTITION)
+        .agg(F.count(F.lit(1)).alias("pending"), F.min("timestamp").alias("oldest_unread_ts"))
+    )
+    return (
+        positions.join(newest, PARTITION, "left")
+        .join(unread, ["group_id", *PARTITION], "left")
+        .select(
+            "group_id",
+            "topic",
+            "partition",
+            F.coalesce("pending", F.lit(0)).cast("long").alias("pending"),
+            "oldest_unread_ts",
+            "newest_ts",
+            (F.unix_micros("newest_ts") - F.unix_micros("oldest_unread_ts")).alias("lag_us"),
+        )
+    )
+
+
 def out_of_order_records(records: DataFrame, width: int | None = None) -> DataFrame:
     """Records whose time is earlier than that of some lower offset, with the lateness in µs."""
     kwargs = {"width": width} if width else {}

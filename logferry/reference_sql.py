@@ -220,7 +220,41 @@ FROM (SELECT DISTINCT trim(target) AS table_name FROM consumer_routes WHERE mode
      (VALUES (1), (2)) c(call)
 """
 
+KEYED_FAMILY_USAGE = """
+WITH v AS (SELECT row_key, family, qualifier, ts_ms, max(octet_length(encode("value"))) AS bytes
+           FROM keyed_cells GROUP BY ALL),
+c AS (SELECT row_key, family, qualifier, count(*) AS versions, sum(bytes) AS bytes,
+             arg_max(bytes, ts_ms) AS current_bytes FROM v GROUP BY ALL)
+SELECT family, qualifier, count(*) AS "rows", CAST(sum(versions) AS BIGINT) AS versions,
+       CAST(sum(versions - 1) AS BIGINT) AS stale_versions, CAST(sum(current_bytes) AS BIGINT) AS current_bytes,
+       CAST(sum(bytes - current_bytes) AS BIGINT) AS stale_bytes
+FROM c GROUP BY ALL
+"""
+
+CONSUMER_TIME_LAG = """
+WITH routes AS (SELECT group_id, start_earliest, unnest(topics) AS topic FROM consumer_routes WHERE mode BETWEEN 0 AND 3),
+parts AS (SELECT r.group_id, r.topic, p."partition", r.start_earliest
+          FROM routes r JOIN topic_specs s USING (topic), range(0, s.partitions) p("partition")),
+latest AS (SELECT group_id, topic, "partition", arg_max(committed_offset, (commit_ts, committed_offset)) AS committed
+           FROM offset_commits GROUP BY ALL),
+recs AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp" FROM topic_records),
+newest AS (SELECT topic, "partition", max("timestamp") AS newest_ts FROM recs GROUP BY ALL),
+unread AS (
+  SELECT p.group_id, p.topic, p."partition", count(*) AS pending, min(o."timestamp") AS oldest_unread_ts
+  FROM parts p LEFT JOIN latest l ON l.group_id = p.group_id AND l.topic = p.topic AND l."partition" = p."partition"
+  JOIN recs o ON o.topic = p.topic AND o."partition" = p."partition"
+  WHERE CASE WHEN l.committed IS NOT NULL THEN o."offset" >= l.committed ELSE p.start_earliest END
+  GROUP BY ALL)
+SELECT p.group_id, p.topic, CAST(p."partition" AS INTEGER) AS "partition", coalesce(u.pending, 0) AS pending,
+       u.oldest_unread_ts, n.newest_ts, epoch_us(n.newest_ts) - epoch_us(u.oldest_unread_ts) AS lag_us
+FROM parts p
+LEFT JOIN newest n ON n.topic = p.topic AND n."partition" = p."partition"
+LEFT JOIN unread u ON u.group_id = p.group_id AND u.topic = p.topic AND u."partition" = p."partition"
+"""
+
 BY_JOB: dict[str, str] = {
+    "keyed_family_usage": KEYED_FAMILY_USAGE,
+    "consumer_time_lag": CONSUMER_TIME_LAG,
     "partition_offset_ranges": PARTITION_OFFSET_RANGES,
     "partition_offset_gaps": PARTITION_OFFSET_GAPS,
     "latest_offset_commits": LATEST_OFFSET_COMMITS,

@@ -518,3 +518,44 @@ def run_consumer_routes(routes, recs):
 
 def json_rows(text_rows):
     return sorted(json.dumps(json.loads(t), sort_keys=True) for t in text_rows)
+
+
+def keyed_family_usage(cells):
+    versions = defaultdict(dict)
+    for c in cells:
+        versions[(c["row_key"], c["family"], c["qualifier"])][c["ts_ms"]] = len(c["value"].encode("utf-8"))
+    acc = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for (_, f, q), vs in versions.items():
+        a = acc[(f, q)]
+        top = max(vs)
+        a[0] += 1
+        a[1] += len(vs)
+        a[2] += len(vs) - 1
+        a[3] += vs[top]
+        a[4] += sum(b for ts, b in vs.items() if ts < top)
+    return [(*k, *a) for k, a in acc.items()]
+
+
+def consumer_time_lag(routes, specs, commits, recs):
+    parts = {s["topic"]: s["partitions"] for s in specs}
+    latest = {k[:3]: k[3] for k in latest_offset_commits(commits)}
+    d = distinct_records(recs)
+    by_part = defaultdict(dict)
+    for (t, p, o), r in d.items():
+        by_part[(t, p)][o] = micros(r["timestamp"])
+    out = []
+    for rt in routes:
+        if rt["mode"] not in (0, 1, 2, 3):
+            continue
+        for t in rt["topics"]:
+            for p in range(parts[t]):
+                c = latest.get((rt["group_id"], t, p))
+                offs = by_part.get((t, p), {})
+                newest = max(offs.values()) if offs else None
+                if c is not None:
+                    unread = [ts for o, ts in offs.items() if o >= c]
+                else:
+                    unread = list(offs.values()) if rt["start_earliest"] else []
+                oldest = min(unread) if unread else None
+                out.append((rt["group_id"], t, p, len(unread), oldest, newest, None if oldest is None else newest - oldest))
+    return out

@@ -42,6 +42,8 @@ JOBS = {
     "encode_messages": jobs.encode_messages,
     "app_logs_to_warehouse": jobs.app_logs_to_warehouse,
     "ensure_keyed_table": jobs.ensure_keyed_table_job,
+    "keyed_family_usage": jobs.keyed_family_usage,
+    "consumer_time_lag": jobs.consumer_time_lag,
 }
 
 
