@@ -84,3 +84,13 @@ def test_null_key_parameter_gives_null_keys(spark, tmp_root):
     out = read_topic_records(spark, target, topics=["t"]).collect()
     assert sorted(bytes(r["value"]) for r in out) == [b"", b"  ", b"a$b"]
     assert all(r["key"] is None for r in out)
+
+
+def test_kafka_starting_offsets_list_every_partition():
+    import json
+
+    from logferry.streaming.positions import kafka_starting_offsets
+
+    spec = json.loads(kafka_starting_offsets([("a", 0, 5), ("a", 1, None), ("b", 0, None)], earliest=True))
+    assert spec == {"a": {"0": 5, "1": -2}, "b": {"0": -2}}
+    assert json.loads(kafka_starting_offsets([("a", 0, None)], earliest=False)) == {"a": {"0": -1}}
