@@ -54,6 +54,7 @@ def topic_source(folder: str) -> TopicTable:
 
 
 def topic_records(spark: SparkSession, folder: str, topics: list[str] | None = None) -> DataFrame:
+    """The folder's topic records, optionally only those of some topics (pushed to the scan)."""
     return read_topic_records(spark, topic_source(folder), topics=topics)
 
 
@@ -141,18 +142,22 @@ def approx_payload_size_quantiles(spark: SparkSession, folder: str) -> DataFrame
 
 
 def partition_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: distinct records, first and last offset, end offset, earliest and latest time."""
     return topic_ops.partition_offset_ranges(topic_records(spark, folder))
 
 
 def partition_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of missing offsets inside each topic partition."""
     return topic_ops.partition_offset_gaps(topic_records(spark, folder))
 
 
 def latest_offset_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each consumer group's current committed position per topic partition."""
     return topic_ops.latest_commits(table(spark, folder, "offset_commits"))
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per configured group and partition: committed offset, end offset and records not yet read."""
     return topic_ops.consumer_lag(
         table(spark, folder, "consumer_routes"),
         table(spark, folder, "topic_specs"),
@@ -172,22 +177,27 @@ def consumer_time_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def out_of_order_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records timed earlier than some lower offset of their partition, with the lateness."""
     return topic_ops.out_of_order_records(topic_records(spark, folder))
 
 
 def resent_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that repeat an earlier record's key and value in the same partition."""
     return topic_ops.resent_messages(topic_records(spark, folder))
 
 
 def partition_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition: records, keyed records, distinct keys and the most frequent key's share."""
     return topic_ops.partition_load(topic_records(spark, folder))
 
 
 def invalid_utf8_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Record keys and values whose bytes are not valid UTF-8, with the bad sequences."""
     return topic_ops.invalid_utf8_records(topic_records(spark, folder))
 
 
 def topic_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and UTC hour: records, NULL payloads, bytes and the largest payload."""
     return topic_ops.topic_hourly_volume(topic_records(spark, folder))
 
 
@@ -243,18 +253,22 @@ def _cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_keyed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every keyed row with its current cells, in row-key order."""
     return keyed_ops.scan_rows(_cells(spark, folder))
 
 
 def keyed_row_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The current cells of every keyed row, without the row key."""
     return keyed_ops.row_cells(_cells(spark, folder))
 
 
 def keyed_rows_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed table in wide form: one column per log qualifier of family ``cf``."""
     return keyed_ops.wide_rows(_cells(spark, folder))
 
 
 def latest_column_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest ``cf:LogC3`` value of every row key, NULL where the row lacks it."""
     return keyed_ops.latest_column(_cells(spark, folder), DEFAULT_FAMILY, "LogC3")
 
 
@@ -264,15 +278,18 @@ def keyed_family_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stale_cell_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per row key: superseded versions, current cells and bytes held by old versions."""
     return keyed_ops.stale_versions(_cells(spark, folder))
 
 
 def render_keyed_rows_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Every keyed row as a JSON object of its row key and current cell values."""
     rows = keyed_ops.scan_rows(_cells(spark, folder), with_time=False, ordered=False)
     return rows.select("row_key", keyed_row_json("row_key", "cells").alias("json"))
 
 
 def render_keyed_rows_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every keyed row in the store's summary form: coordinates and value lengths, no values."""
     rows = keyed_ops.scan_rows(_cells(spark, folder), with_time=True, ordered=False)
     return rows.select("row_key", keyed_row_summary("row_key", "cells").alias("summary"))
 
@@ -281,8 +298,8 @@ def keyed_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Current cells written as a new keyed table; the source table is only read."""
     target = KeyedTable(f"{new_run_dir(spark, 'compaction')}/compacted")
     cells = _cells(spark, folder)
-    families = [r["family"] for r in cells.select("family").distinct().collect()]
-    ensure_keyed_table(spark, target, families[0] if families else DEFAULT_FAMILY)
+    families = [r["family"] for r in cells.select("family").distinct().collect()] or [DEFAULT_FAMILY]
+    ensure_keyed_table(spark, target, families)
     append_cells(target, keyed_ops.current_cells(cells, keep_version=True))
     return read_cells(spark, target).select("row_key", "family", "qualifier", "value", "ts_ms")
 
@@ -369,14 +386,17 @@ def _app_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, all-NULL rows, distinct and repeated rows and NULL cells of the warehouse table."""
     return warehouse_ops.quality_counts(_app_logs(spark, folder))
 
 
 def delimited_export_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse rows as delimited lines, flagging rows the topic parser would not give back."""
     return warehouse_ops.delimited_export(_app_logs(spark, folder), APP_LOG_COLUMNS)
 
 
 def render_table_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse rows as bracketed text, NULL written ``null``."""
     return warehouse_ops.rendered_rows(_app_logs(spark, folder), APP_LOG_COLUMNS)
 
 

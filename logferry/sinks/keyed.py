@@ -13,15 +13,19 @@ from logferry.sources.keyed import KeyedTable, read_descriptor
 CELL_COLUMNS = [f.name for f in KEYED_CELL_SCHEMA.fields]
 
 
-def ensure_keyed_table(spark: SparkSession, table: KeyedTable, family: str, name: str | None = None) -> str:
-    """Create the table with one column family if it is missing.
+def ensure_keyed_table(
+    spark: SparkSession, table: KeyedTable, family: str | list[str], name: str | None = None
+) -> str:
+    """Create the table with its column family (or families) if it is missing.
 
     Returns ``"created"`` or ``"existing"``.  An existing table is left untouched and its
     families are not checked.
     """
+    families = [family] if isinstance(family, str) else sorted(family)
     if read_descriptor(spark, table) is not None:
         return "existing"
-    descriptor = spark.createDataFrame([(name or table.path.rstrip("/").rsplit("/", 1)[-1], [family])], "name string, families array<string>")
+    label = name or table.path.rstrip("/").rsplit("/", 1)[-1]
+    descriptor = spark.createDataFrame([(label, families)], "name string, families array<string>")
     descriptor.coalesce(1).write.mode("errorifexists").json(table.descriptor_path)
     return "created"
 
