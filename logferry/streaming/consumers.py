@@ -120,7 +120,10 @@ def topic_to_keyed(
             seen,
             F.count(F.lit(1)).alias("lines"),
             F.count(F.when(~is_valid_record("fields"), 1)).alias("malformed"),
-        ).persist()
+        )
+        reused = bool(quarantine or key_log)
+        if reused:
+            observed = observed.persist()
         try:
             valid = observed.where(is_valid_record("fields"))
             valid = valid.select("*", *[F.get("fields", i).alias(c) for i, c in enumerate(LOG_RECORD_COLUMNS)])
@@ -139,7 +142,8 @@ def topic_to_keyed(
             run.add("lines", metrics.get("lines"))
             run.add("malformed", metrics.get("malformed"))
         finally:
-            observed.unpersist()
+            if reused:
+                observed.unpersist()
 
     query = _start(lines.writeStream.foreachBatch(upsert), checkpoint, available_now, processing_time).start()
     return _finish(run, query, available_now)
