@@ -27,6 +27,14 @@ from logferry.sources.catalog import table_identifier
 from logferry.sources.keyed import KeyedTable
 
 LINE_ID = ["topic", "partition", "offset", "timestamp"]
+QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, pos int, line string, n_fields int"
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Malformed lines a route set aside under ``path`` (all micro-batches)."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select(
+        "topic", "partition", "offset", "pos", "line", "n_fields"
+    )
 
 
 def input_rows(query: StreamingQuery | None) -> int:

@@ -160,3 +160,15 @@ def test_pattern_and_list_subscriptions_agree(spark, tmp_root):
     )
     assert sorted(spark_rows(by_list)) == sorted(spark_rows(by_pattern))
     assert {r[0] for r in spark_rows(by_pattern)} == {"logs.app", "logs.audit"}
+
+
+def test_keyed_route_quarantines_malformed_lines(spark, tmp_root):
+    source = TopicTable(f"{data_root()}/sf0.01", "topic_records.parquet")
+    run = f"{tmp_root}/run-{uuid.uuid4().hex}"
+    stream = read_topic_stream(spark, source, topics=["logs.web"])
+    result = consumers.topic_to_keyed(spark, stream, KeyedTable(f"{run}/cells"), f"{run}/ck", quarantine=f"{run}/quarantine")
+    recs = [r for r in model.rows(f"{data_root()}/sf0.01", "topic_records") if r["topic"] == "logs.web"]
+    want = model.quarantine_malformed_lines(recs)
+    same_multiset(consumers.read_quarantine(spark, f"{run}/quarantine"), want)
+    assert result.counts["malformed"] == len(want)
+    assert result.counts["lines"] == len(model.payload_lines(recs))
