@@ -1,9 +1,9 @@
 """Parsing rules for payloads and log lines, as built-in column expressions.
 
 A payload is zero or more log lines joined by LF.  A line holds fields separated by ``$``
-or by the three characters ``[|]``.  The rules follow the JVM ``split`` the original
-producers relied on: trailing empty fields vanish, leading and inner ones stay, and
-nothing is trimmed, so a CR from a CRLF payload stays in the last field.
+or by the three characters ``[|]``.  Splitting follows the JVM ``String.split`` convention:
+trailing empty fields vanish, leading and inner ones stay, and nothing is trimmed, so a CR
+from a CRLF payload stays in the last field.
 """
 
 from __future__ import annotations

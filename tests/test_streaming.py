@@ -172,3 +172,25 @@ def test_keyed_route_quarantines_malformed_lines(spark, tmp_root):
     same_multiset(consumers.read_quarantine(spark, f"{run}/quarantine"), want)
     assert result.counts["malformed"] == len(want)
     assert result.counts["lines"] == len(model.payload_lines(recs))
+
+
+def test_continuous_routes_start_and_stop(spark, tmp_root):
+    from logferry.streaming.routes import RouteRoots, start_consumer_routes
+
+    folder = f"{data_root()}/sf0.001"
+    routes = spark.read.parquet(f"{folder}/consumer_routes.parquet").where("mode IN (0, 2, 7)")
+    run = f"{tmp_root}/run-{uuid.uuid4().hex}"
+    roots = RouteRoots(f"{run}/keyed", f"{run}/archive", f"{run}/ck")
+    running = start_consumer_routes(spark, TopicTable(folder, "topic_records.parquet"), routes, roots, processing_time="1 second")
+    try:
+        assert "grp-legacy" not in running and {"grp-keyed-app", "grp-files-all"} <= set(running)
+        for query in running.values():
+            query.processAllAvailable()
+            assert query.isActive
+    finally:
+        for query in running.values():
+            query.stop()
+    recs = model.rows(folder, "topic_records")
+    want = model.topic_upsert(recs, {"logs.app", "logs.web"}, lambda f: "row-" + "-".join(f))
+    got = jobs.current_record_cells(spark, KeyedTable(f"{run}/keyed/app_log_cells"))
+    same_multiset(got, want)
