@@ -7,6 +7,7 @@ from logferry.functions.text import (
     payload_lines,
     row_key,
     split_fields,
+    utc_hour,
 )
 from logferry.functions.render import (
     bracketed_row,
@@ -23,6 +24,7 @@ __all__ = [
     "payload_lines",
     "row_key",
     "split_fields",
+    "utc_hour",
     "bracketed_row",
     "delimited_row",
     "keyed_row_json",

@@ -74,3 +74,8 @@ def row_key(fields: Column | str, prefix: str = "row") -> Column:
     Fields holding ``-`` can make two records share a key; such collisions are kept.
     """
     return F.concat(F.lit(prefix + "-"), F.array_join(_col(fields), "-"))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """Start of the UTC hour of a timestamp, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / F.lit(3600)) * F.lit(3600))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logferry.functions.render import delimited_row, keyed_row_json, keyed_row_summary
-from logferry.functions.text import decode_utf8, split_fields
+from logferry.functions.text import decode_utf8, split_fields, utc_hour
 from logferry.operators import keyed as keyed_ops
 from logferry.operators import parse
 from logferry.operators import topics as topic_ops
@@ -371,9 +371,9 @@ def hourly_incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
     lines = parse.payload_line_rows(records, keep=["topic", "partition", "offset", "timestamp"])
     keyed = parse.keyed_lines(lines, keep=["topic", "partition", "offset", "timestamp", "pos"])
     staged = keyed.select(
-        F.date_trunc("hour", "timestamp").alias("hour"), "row_key", "fields", consumers.line_version().alias("version")
+        utc_hour("timestamp").alias("hour"), "row_key", "fields", consumers.line_version().alias("version")
     )
-    hours = records.select(F.date_trunc("hour", "timestamp").alias("hour"))
+    hours = records.select(utc_hour("timestamp").alias("hour"))
     return keyed_ops.hourly_upsert_growth(staged, hours)
 
 

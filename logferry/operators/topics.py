@@ -19,6 +19,7 @@ from logferry.functions.text import (
     payload_lines,
     row_key,
     split_fields,
+    utc_hour,
 )
 from logferry.operators.common import broadcast_if_bounded
 from logferry.operators.ordered import max_before, next_value
@@ -235,7 +236,7 @@ def topic_hourly_volume(records: DataFrame) -> DataFrame:
     """Per topic and UTC hour: records, NULL payloads, key+value bytes and the largest payload."""
     sized = records.select(
         *RECORD_ID,
-        F.date_trunc("hour", "timestamp").alias("hour"),
+        utc_hour("timestamp").alias("hour"),
         F.octet_length("value").alias("v_len"),
         F.octet_length("key").alias("k_len"),
     ).dropDuplicates(RECORD_ID)

@@ -94,3 +94,16 @@ def test_kafka_starting_offsets_list_every_partition():
     spec = json.loads(kafka_starting_offsets([("a", 0, 5), ("a", 1, None), ("b", 0, None)], earliest=True))
     assert spec == {"a": {"0": 5, "1": -2}, "b": {"0": -2}}
     assert json.loads(kafka_starting_offsets([("a", 0, None)], earliest=False)) == {"a": {"0": -1}}
+
+
+def test_hours_are_utc_in_any_session_time_zone(spark):
+    from logferry.functions.text import utc_hour
+
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 10, 59, 59, tzinfo=dt.timezone.utc),)], "ts timestamp")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = df.select(F.unix_seconds(utc_hour("ts")).alias("h")).first()["h"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == int(dt.datetime(2026, 3, 1, 10, tzinfo=dt.timezone.utc).timestamp())
