@@ -265,11 +265,12 @@ def _lines_of_value():
 def malformed_line_counts(records: DataFrame, arity: int = 7) -> DataFrame:
     """Per topic: records, NULL payloads, lines, valid and malformed lines, without exploding."""
     lines = _lines_of_value()
+    valid = F.filter(lines, lambda l: is_valid_record(split_fields(l), arity))
     per_record = records.select(
         "topic",
         F.col("value").isNull().alias("is_null"),
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size(F.filter(lines, lambda l: is_valid_record(split_fields(l), arity))), F.lit(0)).alias("n_valid"),
+        F.when(lines.isNull(), F.lit(0)).otherwise(F.size(lines)).alias("n_lines"),
+        F.when(lines.isNull(), F.lit(0)).otherwise(F.size(valid)).alias("n_valid"),
     )
     stats = per_record.groupBy("topic").agg(
         F.count(F.lit(1)).cast("long").alias("records"),

@@ -107,3 +107,15 @@ def test_hours_are_utc_in_any_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == int(dt.datetime(2026, 3, 1, 10, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_line_counts_do_not_depend_on_ansi_mode(spark):
+    rows = [(None, bytearray(b"a$b$c$d$e$f$g\n\nx"), "t", 0, 0, None, 0), (None, None, "t", 0, 1, None, 0), (None, bytearray(b"\n"), "t", 0, 2, None, 0)]
+    df = spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        got = ops.malformed_line_counts(df).first()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert tuple(got) == ("t", 3, 1, 3, 1, 2)
