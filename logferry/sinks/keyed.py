@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from logferry.operators.keyed import latest_record_per_key, record_cells
@@ -19,14 +20,19 @@ def ensure_keyed_table(
     """Create the table with its column family (or families) if it is missing.
 
     Returns ``"created"`` or ``"existing"``.  An existing table is left untouched and its
-    families are not checked.
+    families are not checked; a creation that another writer wins also reports ``"existing"``.
     """
     families = [family] if isinstance(family, str) else sorted(family)
     if read_descriptor(spark, table) is not None:
         return "existing"
     label = name or table.path.rstrip("/").rsplit("/", 1)[-1]
     descriptor = spark.createDataFrame([(label, families)], "name string, families array<string>")
-    descriptor.coalesce(1).write.mode("errorifexists").json(table.descriptor_path)
+    try:
+        descriptor.coalesce(1).write.mode("errorifexists").json(table.descriptor_path)
+    except AnalysisException as exc:
+        if "PATH_ALREADY_EXISTS" in str(exc) or "already exists" in str(exc):
+            return "existing"
+        raise
     return "created"
 
 
