@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
 Each statement reads the input tables as views under their own names and returns the rows the
-job returns, in any order.  Tests run them next to the Spark jobs and compare the results.
+job returns, in any order.  Times come out as UTC wall-clock timestamps without a zone, as Spark
+returns them in a UTC session.  Tests run them next to the Spark jobs and compare the results.
 Jobs whose result depends on repairing invalid UTF-8 have no statement here: DuckDB's ``decode``
 rejects such bytes instead of replacing them.
 """
@@ -16,7 +17,7 @@ _APP_COLS = "LogDate, LogLevel, LogMessage, LogProcessId, LogMachineName, LogUse
 PARTITION_OFFSET_RANGES = """
 SELECT topic, "partition", count(DISTINCT "offset") AS records, min("offset") AS min_offset,
        max("offset") AS max_offset, max("offset") + 1 AS end_offset,
-       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+       min("timestamp") AT TIME ZONE 'UTC' AS first_ts, max("timestamp") AT TIME ZONE 'UTC' AS last_ts
 FROM topic_records GROUP BY topic, "partition"
 """
 
@@ -29,7 +30,8 @@ FROM n WHERE nxt > "offset" + 1
 
 LATEST_OFFSET_COMMITS = """
 SELECT group_id, topic, "partition",
-       arg_max(committed_offset, (commit_ts, committed_offset)) AS committed_offset, max(commit_ts) AS commit_ts
+       arg_max(committed_offset, (commit_ts, committed_offset)) AS committed_offset,
+       max(commit_ts) AT TIME ZONE 'UTC' AS commit_ts
 FROM offset_commits GROUP BY group_id, topic, "partition"
 """
 
@@ -53,7 +55,8 @@ OUT_OF_ORDER_RECORDS = """
 WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_records),
 m AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM d)
-SELECT topic, "partition", "offset", "timestamp", epoch_us(before) - epoch_us("timestamp") AS lateness_us
+SELECT topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp",
+       epoch_us(before) - epoch_us("timestamp") AS lateness_us
 FROM m WHERE before > "timestamp"
 """
 
@@ -78,7 +81,7 @@ FROM t
 
 TOPIC_HOURLY_VOLUME = """
 WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records)
-SELECT topic, date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS "hour", count(*) AS records,
+SELECT topic, date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS "hour", count(*) AS records,
        count(*) FILTER (WHERE "value" IS NULL) AS null_values,
        CAST(sum(coalesce(octet_length("key"), 0) + coalesce(octet_length("value"), 0)) AS BIGINT) AS bytes,
        coalesce(max(octet_length("value")), 0) AS max_value_bytes
@@ -86,7 +89,8 @@ FROM d GROUP BY ALL
 """
 
 REPLAY_DEDUP_RECORDS = """
-SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "key", "value", "timestamp", timestampType
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "key", "value",
+       "timestamp" AT TIME ZONE 'UTC' AS "timestamp", timestampType
 FROM topic_records
 """
 
@@ -246,7 +250,8 @@ unread AS (
   WHERE CASE WHEN l.committed IS NOT NULL THEN o."offset" >= l.committed ELSE p.start_earliest END
   GROUP BY ALL)
 SELECT p.group_id, p.topic, CAST(p."partition" AS INTEGER) AS "partition", coalesce(u.pending, 0) AS pending,
-       u.oldest_unread_ts, n.newest_ts, epoch_us(n.newest_ts) - epoch_us(u.oldest_unread_ts) AS lag_us
+       u.oldest_unread_ts AT TIME ZONE 'UTC' AS oldest_unread_ts, n.newest_ts AT TIME ZONE 'UTC' AS newest_ts,
+       epoch_us(n.newest_ts) - epoch_us(u.oldest_unread_ts) AS lag_us
 FROM parts p
 LEFT JOIN newest n ON n.topic = p.topic AND n."partition" = p."partition"
 LEFT JOIN unread u ON u.group_id = p.group_id AND u.topic = p.topic AND u."partition" = p."partition"
