@@ -103,12 +103,14 @@ def malformed_line_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Malformed payload lines written to a quarantine table, read back."""
-    lines = _lines(spark, folder).withColumn("pos", F.col("pos").cast("int"))
-    bad = parse.malformed_lines(lines, keep=["topic", "partition", "offset", "pos"])
-    out = f"{new_run_dir(spark, 'quarantine')}/malformed_lines"
-    bad.select("topic", "partition", "offset", "pos", "line", F.col("n_fields").cast("int")).write.parquet(out)
-    return spark.read.parquet(out)
+    """Ingest every topic into a keyed table, setting malformed lines aside in a quarantine
+    table while valid lines continue to the table; returns the quarantined lines."""
+    run_dir = new_run_dir(spark, "quarantine")
+    stream = read_topic_stream(spark, topic_source(folder), pattern=".*")
+    consumers.topic_to_keyed(
+        spark, stream, KeyedTable(f"{run_dir}/log_cells"), f"{run_dir}/checkpoint", quarantine=f"{run_dir}/malformed_lines"
+    )
+    return consumers.read_quarantine(spark, f"{run_dir}/malformed_lines")
 
 
 def record_trace_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import hashlib
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,10 +32,14 @@ QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, pos int, line s
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """Malformed lines a route set aside under ``path`` (all micro-batches)."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select(
-        "topic", "partition", "offset", "pos", "line", "n_fields"
-    )
+    """Malformed lines a route set aside under ``path`` (all micro-batches; none before the first)."""
+    try:
+        stored = spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return stored.select("topic", "partition", "offset", "pos", "line", "n_fields")
 
 
 def input_rows(query: StreamingQuery | None) -> int:
