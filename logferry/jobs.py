@@ -106,7 +106,7 @@ def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest every topic into a keyed table, setting malformed lines aside in a quarantine
     table while valid lines continue to the table; returns the quarantined lines."""
     run_dir = new_run_dir(spark, "quarantine")
-    stream = read_topic_stream(spark, topic_source(folder), pattern=".*")
+    stream = read_topic_stream(spark, topic_source(folder))
     consumers.topic_to_keyed(
         spark, stream, KeyedTable(f"{run_dir}/log_cells"), f"{run_dir}/checkpoint", quarantine=f"{run_dir}/malformed_lines"
     )

@@ -41,12 +41,23 @@ class KafkaEndpoint:
 
 
 def subscription(topics: list[str] | None = None, pattern: str | None = None) -> Column:
-    """Row filter for a subscription to a topic list or to a topic-name regex (case-sensitive)."""
-    if (topics is None) == (pattern is None):
-        raise ValueError("subscribe to either a list of topics or a pattern")
+    """Row filter for a subscription to a topic list or to a topic-name regex (case-sensitive).
+
+    With neither, every topic is subscribed.
+    """
+    if topics is not None and pattern is not None:
+        raise ValueError("subscribe to a list of topics or to a pattern, not both")
     if topics is not None:
         return F.col("topic").isin(list(topics))
-    return F.col("topic").rlike(pattern)
+    if pattern is not None:
+        return F.col("topic").rlike(pattern)
+    return F.lit(True)
+
+
+def _kafka_subscribe(reader, topics: list[str] | None, pattern: str | None):
+    if topics:
+        return reader.option("subscribe", ",".join(topics))
+    return reader.option("subscribePattern", pattern if pattern is not None else ".*")
 
 
 def _table_reader(reader, table: TopicTable):
@@ -64,8 +75,7 @@ def read_topic_records(
 ) -> DataFrame:
     """All records of a topic table (or a bounded Kafka read), with the fixed record schema."""
     if isinstance(source, KafkaEndpoint):
-        reader = spark.read.format("kafka").options(**source.reader_options())
-        reader = reader.option("subscribe", ",".join(topics)) if topics else reader.option("subscribePattern", pattern)
+        reader = _kafka_subscribe(spark.read.format("kafka").options(**source.reader_options()), topics, pattern)
         return reader.option("startingOffsets", "earliest").load().select(*TOPIC_RECORD_COLUMNS)
     df = _table_reader(spark.read, source).parquet(source.path).select(*TOPIC_RECORD_COLUMNS)
     if topics is None and pattern is None:
@@ -89,8 +99,7 @@ def read_topic_stream(
     of ``logferry.streaming.positions`` on top.
     """
     if isinstance(source, KafkaEndpoint):
-        reader = spark.readStream.format("kafka").options(**source.reader_options())
-        reader = reader.option("subscribe", ",".join(topics)) if topics else reader.option("subscribePattern", pattern)
+        reader = _kafka_subscribe(spark.readStream.format("kafka").options(**source.reader_options()), topics, pattern)
         reader = reader.option("startingOffsets", starting)
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
@@ -99,7 +108,7 @@ def read_topic_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.parquet(source.path).select(*TOPIC_RECORD_COLUMNS)
-    return df.where(subscription(topics, pattern))
+    return df if topics is None and pattern is None else df.where(subscription(topics, pattern))
 
 
 def decode_records(records: DataFrame) -> DataFrame:
