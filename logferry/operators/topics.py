@@ -263,20 +263,22 @@ def _lines_of_value():
 
 
 def malformed_line_counts(records: DataFrame, arity: int = 7) -> DataFrame:
-    """Per topic: records, NULL payloads, lines, valid and malformed lines, without exploding."""
-    lines = _lines_of_value()
-    valid = F.filter(lines, lambda l: is_valid_record(split_fields(l), arity))
-    per_record = records.select(
+    """Per topic: records, NULL payloads, lines, valid and malformed lines.
+
+    Lines are exploded with ``posexplode_outer`` so the whole count stays in generated code; a
+    record without lines still gives one row (position NULL), which counts the record.
+    """
+    lines = records.select(
         "topic",
         F.col("value").isNull().alias("is_null"),
-        F.when(lines.isNull(), F.lit(0)).otherwise(F.size(lines)).alias("n_lines"),
-        F.when(lines.isNull(), F.lit(0)).otherwise(F.size(valid)).alias("n_valid"),
+        F.posexplode_outer(_lines_of_value()).alias("pos", "line"),
     )
-    stats = per_record.groupBy("topic").agg(
-        F.count(F.lit(1)).cast("long").alias("records"),
-        F.count(F.when(F.col("is_null"), 1)).cast("long").alias("null_payloads"),
-        F.sum("n_lines").cast("long").alias("lines"),
-        F.sum("n_valid").cast("long").alias("valid"),
+    first = F.col("pos").isNull() | (F.col("pos") == F.lit(0))
+    stats = lines.groupBy("topic").agg(
+        F.count(F.when(first, 1)).cast("long").alias("records"),
+        F.count(F.when(first & F.col("is_null"), 1)).cast("long").alias("null_payloads"),
+        F.count("pos").cast("long").alias("lines"),
+        F.count(F.when(F.col("pos").isNotNull() & is_valid_record(split_fields("line"), arity), 1)).cast("long").alias("valid"),
     )
     return stats.select("topic", "records", "null_payloads", "lines", "valid", (F.col("lines") - F.col("valid")).alias("malformed"))
 
