@@ -93,3 +93,14 @@ def test_table_without_writes_reads_empty(spark, tmp_root):
     kt = KeyedTable(f"{tmp_root}/keyed-{uuid.uuid4().hex}")
     ensure_keyed_table(spark, kt, "cf")
     assert read_cells(spark, kt).count() == 0
+
+
+def test_row_key_collisions_count_tuples_and_lines(spark):
+    from logferry.operators import parse
+
+    # Made-up lines: two field tuples that give the same content key, one repeated.
+    lines = spark.createDataFrame(
+        [("a-b$c$d$e$f$g$h",), ("a$b-c$d$e$f$g$h",), ("a$b-c$d$e$f$g$h",), ("x$y$z$1$2$3$4",), ("bad",)], "line string"
+    )
+    keyed = parse.keyed_lines(lines, keep=[])
+    assert [tuple(r) for r in ops.row_key_collisions(keyed).collect()] == [("row-a-b-c-d-e-f-g-h", 2, 3)]
