@@ -100,12 +100,12 @@ def group_positions(routes: DataFrame, specs: DataFrame, commits: DataFrame) ->
     return parts.join(latest, ["group_id", *PARTITION], "left")
 
 
-def consumer_lag(routes: DataFrame, specs: DataFrame, commits: DataFrame, records: DataFrame) -> DataFrame:
-    """Per group and partition: committed offset, end offset and distinct records not yet read.
+def _readers(routes: DataFrame, specs: DataFrame, commits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Route partitions with their committed offsets, and the offset each group reads from.
 
-    Without a commit a group reads everything if it starts at the earliest record, else nothing.
-    Positions are configuration-sized and broadcast after a size check; each distinct offset
-    meets only the groups that read its partition, and counts are combined map-side.
+    Without a commit a group reads everything if it starts at the oldest record, else nothing
+    (no reader row).  Both frames are configuration-sized; the second is broadcast after a
+    size check.
     """
     positions = group_positions(routes, specs, commits)
     threshold = F.when(F.col("committed").isNotNull(), F.col("committed")).when(
@@ -114,14 +114,28 @@ def consumer_lag(routes: DataFrame, specs: DataFrame, commits: DataFrame, record
     readers = broadcast_if_bounded(
         positions.select("group_id", *PARTITION, threshold.alias("from_offset")).where(F.col("from_offset").isNotNull())
     )
-    offsets = records.select(*RECORD_ID).distinct()
-    ends = offsets.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("end_offset"))
-    pending = (
+    return positions, readers
+
+
+def _unread(offsets: DataFrame, readers: DataFrame, *aggregates) -> DataFrame:
+    """Per group and partition, aggregates over the distinct offsets the group has not read.
+
+    Each offset meets only the groups that read its partition; counts combine map-side.
+    """
+    return (
         offsets.join(readers, PARTITION)
         .where(F.col("offset") >= F.col("from_offset"))
         .groupBy("group_id", *PARTITION)
-        .agg(F.count(F.lit(1)).alias("pending"))
+        .agg(*aggregates)
     )
+
+
+def consumer_lag(routes: DataFrame, specs: DataFrame, commits: DataFrame, records: DataFrame) -> DataFrame:
+    """Per group and partition: committed offset, end offset and distinct records not yet read."""
+    positions, readers = _readers(routes, specs, commits)
+    offsets = records.select(*RECORD_ID).distinct()
+    ends = offsets.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("end_offset"))
+    pending = _unread(offsets, readers, F.count(F.lit(1)).alias("pending"))
     return (
         positions.join(ends, PARTITION, "left")
         .join(pending, ["group_id", *PARTITION], "left")
@@ -139,26 +153,11 @@ def consumer_lag(routes: DataFrame, specs: DataFrame, commits: DataFrame, record
 def consumer_time_lag(routes: DataFrame, specs: DataFrame, commits: DataFrame, records: DataFrame) -> DataFrame:
     """Per group and partition: unread records, the time of the oldest unread record, the time of
     the newest record, and how far behind the group is in time (microseconds; NULL when nothing
-    is unread).
-
-    Unread follows ``consumer_lag``: offsets at or after the committed position, or everything
-    without a commit when the group starts at the oldest record.
-    """
-    positions = group_positions(routes, specs, commits)
-    threshold = F.when(F.col("committed").isNotNull(), F.col("committed")).when(
-        F.col("start_earliest"), F.lit(LONG_MIN)
-    )
-    readers = broadcast_if_bounded(
-        positions.select("group_id", *PARTITION, threshold.alias("from_offset")).where(F.col("from_offset").isNotNull())
-    )
+    is unread).  Unread is as in ``consumer_lag``."""
+    positions, readers = _readers(routes, specs, commits)
     offsets = distinct_records(records, ["timestamp"])
     newest = offsets.groupBy(*PARTITION).agg(F.max("timestamp").alias("newest_ts"))
-    unread = (
-        offsets.join(readers, PARTITION)
-        .where(F.col("offset") >= F.col("from_offset"))
-        .groupBy("group_id", *PARTITION)
-        .agg(F.count(F.lit(1)).alias("pending"), F.min("timestamp").alias("oldest_unread_ts"))
-    )
+    unread = _unread(offsets, readers, F.count(F.lit(1)).alias("pending"), F.min("timestamp").alias("oldest_unread_ts"))
     return (
         positions.join(newest, PARTITION, "left")
         .join(unread, ["group_id", *PARTITION], "left")
