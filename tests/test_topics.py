@@ -119,3 +119,16 @@ def test_line_counts_do_not_depend_on_ansi_mode(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
     assert tuple(got) == ("t", 3, 1, 3, 1, 2)
+
+
+def test_message_forms(spark):
+    from logferry.plans.publishing import keyed_messages, table_messages
+
+    cells = spark.createDataFrame([("r", "cf", "q", "abc", 5)], "row_key string, family string, qualifier string, value string, ts_ms bigint")
+    summary = keyed_messages(cells, "t", "k", form="summary").first()
+    assert bytes(summary["value"]) == b"keyvalues={r/cf:q/5/Put/vlen=3/seqid=0}"
+    rows = spark.createDataFrame([("x", None, "y")], "a string, b string, c string")
+    assert bytes(table_messages(rows, "t", None).first()["value"]) == b"[x,null,y]"
+    assert bytes(table_messages(rows, "t", None, form="delimited").first()["value"]) == b"x[|][|]y"
+    with pytest.raises(ValueError):
+        table_messages(rows, "t", None, form="csv")
