@@ -68,6 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
     produce.add_argument("--table", help="warehouse table (table)")
     produce.add_argument("--topic", required=True)
     produce.add_argument("--key", help="message key; messages are unkeyed without it")
+    produce.add_argument("--form", help="keyed: json (default) or summary; table: bracketed (default) or delimited")
     produce.add_argument("--specs", required=True, help="topic specification table (Parquet)")
     produce.add_argument("--target", help="topic table folder to publish to")
     produce.add_argument("--bootstrap-servers", help="Kafka brokers instead of a topic table")
@@ -100,9 +101,10 @@ def _produce(spark: SparkSession, args) -> None:
         msgs = file_messages(read_text_lines(spark, args.path), args.topic, args.key)
     elif args.origin == "keyed":
         cells = spark.read.parquet(args.cells) if args.cells else read_cells(spark, KeyedTable(args.path))
-        msgs = keyed_messages(cells, args.topic, args.key)
+        msgs = keyed_messages(cells, args.topic, args.key, form=args.form or "json")
     else:
-        msgs = table_messages(read_table(spark, args.database, args.table), args.topic, args.key)
+        rows = read_table(spark, args.database, args.table)
+        msgs = table_messages(rows, args.topic, args.key, form=args.form or "bracketed")
     if args.bootstrap_servers:
         target = KafkaEndpoint(args.bootstrap_servers)
     elif args.target:

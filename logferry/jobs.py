@@ -15,13 +15,13 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logferry.functions.render import delimited_row, keyed_row_json, keyed_row_summary
+from logferry.functions.render import keyed_row_json, keyed_row_summary
 from logferry.functions.text import decode_utf8, split_fields, utc_hour
 from logferry.operators import keyed as keyed_ops
 from logferry.operators import parse
 from logferry.operators import topics as topic_ops
 from logferry.operators import warehouse as warehouse_ops
-from logferry.plans.publishing import fan_in_messages, keyed_messages, publish_messages
+from logferry.plans.publishing import fan_in_messages, keyed_messages, publish_messages, table_messages
 from logferry.schemas import APP_LOG_COLUMNS, DEFAULT_FAMILY, LOG_RECORD_COLUMNS, VERSION_TYPE
 from logferry.sinks import catalog as catalog_sink
 from logferry.sinks.keyed import append_cells, ensure_keyed_table, upsert_records
@@ -519,7 +519,7 @@ def table_export_reingest(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouse rows exported as delimited lines, published, consumed back and landed."""
     rows = _app_logs(spark, folder)
     topic = "logs.audit"
-    msgs = messages(rows, topic, value=delimited_row(*APP_LOG_COLUMNS))
+    msgs = table_messages(rows, topic, None, form="delimited")
     settings = settings_for(table(spark, folder, "topic_specs"), topic)
     target = TopicTable(f"{new_run_dir(spark, 'topics')}/topics")
     publish_messages(spark, msgs, target, settings)
