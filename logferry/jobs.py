@@ -10,6 +10,7 @@ create get a run suffix so that repeated runs in one session never mix.
 
 from __future__ import annotations
 
+import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,15 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def topic_source(folder: str) -> TopicTable:
-    """The folder's topic records as a topic table (readable in batch and as a stream)."""
+    """The folder's topic records as a topic table (readable in batch and as a stream).
+
+    ``topic_records.parquet`` may be a folder of part files (read as it is) or a single file
+    (read from the folder with a file-name filter, since a stream reads folders).
+    """
+    path = f"{folder.rstrip('/')}/topic_records.parquet"
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in local or os.path.isdir(local):
+        return TopicTable(path)
     return TopicTable(folder.rstrip("/"), file_glob="topic_records.parquet")
 
 

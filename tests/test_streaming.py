@@ -194,3 +194,12 @@ def test_continuous_routes_start_and_stop(spark, tmp_root):
     want = model.topic_upsert(recs, {"logs.app", "logs.web"}, lambda f: "row-" + "-".join(f))
     got = jobs.current_record_cells(spark, KeyedTable(f"{run}/keyed/app_log_cells"))
     same_multiset(got, want)
+
+
+def test_topic_records_as_a_folder_of_parts(spark, tmp_root):
+    folder = f"{tmp_root}/tables-{uuid.uuid4().hex}"
+    src = f"{data_root()}/sf0.001"
+    for name in ["topic_records", "consumer_routes", "topic_specs", "offset_commits"]:
+        spark.read.parquet(f"{src}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    assert jobs.topic_source(folder).file_glob is None
+    assert sorted(spark_rows(jobs.stream_resume_groups(spark, folder))) == sorted(spark_rows(jobs.stream_resume_groups(spark, src)))
