@@ -64,7 +64,8 @@ def test_no_python_evaluation(spark, job):
 def test_topic_filter_reaches_the_scan(spark):
     df = jobs.keyed_state_from_topics(spark, f"{data_root()}/sf0.001")
     text = df._jdf.queryExecution().toString()
-    assert "PushedFilters: [IsNotNull(topic), In(topic, [logs.app,logs.web])" in text or "In(topic" in text
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line]
+    assert pushed and all("In(topic, [logs.app,logs.web])" in line for line in pushed)
 
 
 def test_gap_job_shuffles_all_offsets_once(spark):
