@@ -128,3 +128,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         else:
             result.show(args.show, truncate=False)
     return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
