@@ -33,7 +33,7 @@ from logferry.sources.topics import TopicTable, decode_records, read_topic_recor
 from logferry.streaming import consumers
 from logferry.streaming.groups import resume_groups, start_positions_report, subscribed_records
 from logferry.streaming.routes import run_consumer_routes as dispatch_routes
-from logferry.workspace import new_run_dir, run_token
+from logferry.workspace import new_run_dir, run_token, shared_root
 
 LOG_TOPICS = ["logs.app", "logs.web"]
 ARCHIVE_TOPICS = ["logs.app", "logs.web", "logs.batch", "logs.audit"]
@@ -473,6 +473,7 @@ def fan_in_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     exactly the returned rows.
     """
     msgs = fan_in_messages(_log_lines(spark, folder), _cells(spark, folder), _app_logs(spark, folder), REPLAY_TOPIC, "fan-in")
+    shared_root(spark)
     staged = msgs.checkpoint(eager=True)
     settings = settings_for(table(spark, folder, "topic_specs"), REPLAY_TOPIC)
     publish_messages(spark, staged, TopicTable(f"{new_run_dir(spark, 'topics')}/topics"), settings)
