@@ -25,7 +25,7 @@ from logferry.operators import warehouse as warehouse_ops
 from logferry.plans.publishing import fan_in_messages, keyed_messages, publish_messages, table_messages
 from logferry.schemas import APP_LOG_COLUMNS, DEFAULT_FAMILY, LOG_RECORD_COLUMNS, VERSION_TYPE
 from logferry.sinks import catalog as catalog_sink
-from logferry.sinks.keyed import append_cells, ensure_keyed_table, upsert_records
+from logferry.sinks.keyed import compact_into, ensure_keyed_table, upsert_records
 from logferry.sinks.topics import messages, settings_for
 from logferry.sources.catalog import read_table
 from logferry.sources.keyed import KeyedTable, read_cells
@@ -308,10 +308,7 @@ def render_keyed_rows_summary(spark: SparkSession, folder: str) -> DataFrame:
 def keyed_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Current cells written as a new keyed table; the source table is only read."""
     target = KeyedTable(f"{new_run_dir(spark, 'compaction')}/compacted")
-    cells = _cells(spark, folder)
-    families = [r["family"] for r in cells.select("family").distinct().collect()] or [DEFAULT_FAMILY]
-    ensure_keyed_table(spark, target, families)
-    append_cells(target, keyed_ops.current_cells(cells, keep_version=True))
+    compact_into(spark, _cells(spark, folder), target)
     return read_cells(spark, target).select("row_key", "family", "qualifier", "value", "ts_ms")
 
 

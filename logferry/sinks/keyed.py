@@ -7,7 +7,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from logferry.operators.keyed import latest_record_per_key, record_cells
+from logferry.operators.keyed import current_cells, latest_record_per_key, record_cells
 from logferry.schemas import DEFAULT_FAMILY, KEYED_CELL_SCHEMA, KEYED_QUALIFIERS, LOG_RECORD_COLUMNS
 from logferry.sources.keyed import KeyedTable, read_descriptor
 
@@ -71,3 +71,16 @@ def upsert_records(
     """
     latest = latest_record_per_key(records, key=key, version=version, fields=fields)
     append_cells(table, record_cells(latest, family=family, fields=fields, qualifiers=qualifiers), batch_tag=batch_tag)
+
+
+def compact_into(spark: SparkSession, cells: DataFrame, target: KeyedTable) -> str:
+    """Write only the current version of every cell of ``cells`` as the keyed table ``target``.
+
+    Reads of the compacted table give the same current values as reads of the source, with
+    one version per cell and one write batch; the source is only read.  Returns the outcome of
+    creating the target (``"created"`` or ``"existing"``).
+    """
+    families = [r["family"] for r in cells.select("family").distinct().collect()] or [DEFAULT_FAMILY]
+    outcome = ensure_keyed_table(spark, target, families)
+    append_cells(target, current_cells(cells, keep_version=True))
+    return outcome
