@@ -207,6 +207,11 @@ def invalid_utf8_records(spark: SparkSession, folder: str) -> DataFrame:
     return topic_ops.invalid_utf8_records(topic_records(spark, folder))
 
 
+def key_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and message key: records, partitions used, and first and last record time."""
+    return topic_ops.key_activity(topic_records(spark, folder))
+
+
 def topic_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and UTC hour: records, NULL payloads, bytes and the largest payload."""
     return topic_ops.topic_hourly_volume(topic_records(spark, folder))

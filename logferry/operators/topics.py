@@ -231,6 +231,30 @@ def partition_load(records: DataFrame) -> DataFrame:
     )
 
 
+def key_activity(records: DataFrame) -> DataFrame:
+    """Per topic and message key: records, partitions used, and first and last record time.
+
+    Copies of a record count once.  Keys are grouped by their bytes and shown decoded; unkeyed
+    records form one group with a NULL key.  Combinable aggregations only, so a hot key costs
+    one row per task before the shuffle.
+    """
+    distinct = distinct_records(records, ["key", "timestamp"])
+    stats = distinct.groupBy("topic", "key").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("partition").alias("partitions"),
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"),
+    )
+    return stats.select(
+        "topic",
+        decode_utf8("key").alias("key"),
+        F.col("records").cast("long"),
+        F.col("partitions").cast("long"),
+        "first_ts",
+        "last_ts",
+    )
+
+
 def topic_hourly_volume(records: DataFrame) -> DataFrame:
     """Per topic and UTC hour: records, NULL payloads, key+value bytes and the largest payload."""
     sized = records.select(

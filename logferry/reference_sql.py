@@ -257,7 +257,15 @@ LEFT JOIN newest n ON n.topic = p.topic AND n."partition" = p."partition"
 LEFT JOIN unread u ON u.group_id = p.group_id AND u.topic = p.topic AND u."partition" = p."partition"
 """
 
+KEY_ACTIVITY = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "key", "timestamp" FROM topic_records)
+SELECT topic, decode("key") AS "key", count(*) AS records, count(DISTINCT "partition") AS partitions,
+       min("timestamp") AT TIME ZONE 'UTC' AS first_ts, max("timestamp") AT TIME ZONE 'UTC' AS last_ts
+FROM d GROUP BY topic, "key"
+"""
+
 BY_JOB: dict[str, str] = {
+    "key_activity": KEY_ACTIVITY,
     "keyed_family_usage": KEYED_FAMILY_USAGE,
     "consumer_time_lag": CONSUMER_TIME_LAG,
     "partition_offset_ranges": PARTITION_OFFSET_RANGES,

@@ -559,3 +559,16 @@ def consumer_time_lag(routes, specs, commits, recs):
                 oldest = min(unread) if unread else None
                 out.append((rt["group_id"], t, p, len(unread), oldest, newest, None if oldest is None else newest - oldest))
     return out
+
+
+def key_activity(recs):
+    acc = {}
+    for (t, p, _), r in distinct_records(recs).items():
+        k = (t, None if r["key"] is None else bytes(r["key"]))
+        ts = micros(r["timestamp"])
+        a = acc.setdefault(k, [0, set(), ts, ts])
+        a[0] += 1
+        a[1].add(p)
+        a[2] = min(a[2], ts)
+        a[3] = max(a[3], ts)
+    return [(t, None if k is None else k.decode("utf-8", "replace"), a[0], len(a[1]), a[2], a[3]) for (t, k), a in acc.items()]

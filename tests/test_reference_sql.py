@@ -44,6 +44,7 @@ JOBS = {
     "ensure_keyed_table": jobs.ensure_keyed_table_job,
     "keyed_family_usage": jobs.keyed_family_usage,
     "consumer_time_lag": jobs.consumer_time_lag,
+    "key_activity": jobs.key_activity,
 }
 
 
