@@ -167,6 +167,11 @@ def latest_offset_commits(spark: SparkSession, folder: str) -> DataFrame:
     return topic_ops.latest_commits(table(spark, folder, "offset_commits"))
 
 
+def commit_rewinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits that moved a consumer group's position backwards (resets and replays)."""
+    return topic_ops.commit_rewinds(table(spark, folder, "offset_commits"))
+
+
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per configured group and partition: committed offset, end offset and records not yet read."""
     return topic_ops.consumer_lag(

@@ -76,6 +76,33 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     return latest.select("group_id", *PARTITION, F.col("c.committed_offset").alias("committed_offset"), F.col("c.commit_ts").alias("commit_ts"))
 
 
+def commit_rewinds(commits: DataFrame, width_us: int = 3_600_000_000) -> DataFrame:
+    """Commits that move a group's position backwards: resets and replays.
+
+    Per (group, topic, partition), a commit rewinds when its offset is lower than the highest
+    offset committed at a strictly earlier time.  Repeated commits count once.  The highest
+    earlier offset comes from the bucketed helper keyed on commit time (``width_us`` per
+    bucket), so a long commit history is never windowed in one task.
+    """
+    group = ["group_id", *PARTITION]
+    distinct = commits.select(*group, "commit_ts", "committed_offset").distinct()
+    per_time = distinct.groupBy(*group, "commit_ts").agg(F.max("committed_offset").alias("top")).withColumn(
+        "at_us", F.unix_micros("commit_ts")
+    )
+    marked = max_before(per_time, group, "at_us", "top", "highest_before", width=width_us)
+    return (
+        distinct.join(marked.select(*group, "commit_ts", "highest_before"), [*group, "commit_ts"])
+        .where(F.col("committed_offset") < F.col("highest_before"))
+        .select(
+            *group,
+            "commit_ts",
+            "committed_offset",
+            "highest_before",
+            (F.col("highest_before") - F.col("committed_offset")).alias("rewound_by"),
+        )
+    )
+
+
 def route_partitions(routes: DataFrame, specs: DataFrame, modes: tuple[int, ...] = (0, 1, 2, 3)) -> DataFrame:
     """Every (group, topic, partition) a configured route reads, with its start flag.
 

@@ -264,7 +264,18 @@ SELECT topic, decode("key") AS "key", count(*) AS records, count(DISTINCT "parti
 FROM d GROUP BY topic, "key"
 """
 
+COMMIT_REWINDS = """
+WITH d AS (SELECT DISTINCT group_id, topic, "partition", commit_ts, committed_offset FROM offset_commits),
+b AS (SELECT d.*, (SELECT max(e.committed_offset) FROM d e
+                   WHERE e.group_id = d.group_id AND e.topic = d.topic AND e."partition" = d."partition"
+                     AND e.commit_ts < d.commit_ts) AS highest_before FROM d)
+SELECT group_id, topic, "partition", commit_ts AT TIME ZONE 'UTC' AS commit_ts, committed_offset, highest_before,
+       highest_before - committed_offset AS rewound_by
+FROM b WHERE committed_offset < highest_before
+"""
+
 BY_JOB: dict[str, str] = {
+    "commit_rewinds": COMMIT_REWINDS,
     "key_activity": KEY_ACTIVITY,
     "keyed_family_usage": KEYED_FAMILY_USAGE,
     "consumer_time_lag": CONSUMER_TIME_LAG,

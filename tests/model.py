@@ -572,3 +572,16 @@ def key_activity(recs):
         a[2] = min(a[2], ts)
         a[3] = max(a[3], ts)
     return [(t, None if k is None else k.decode("utf-8", "replace"), a[0], len(a[1]), a[2], a[3]) for (t, k), a in acc.items()]
+
+
+def commit_rewinds(commits):
+    groups = defaultdict(set)
+    for c in commits:
+        groups[(c["group_id"], c["topic"], c["partition"])].add((micros(c["commit_ts"]), c["committed_offset"]))
+    out = []
+    for g, cs in groups.items():
+        for ts, off in cs:
+            earlier = [o for t, o in cs if t < ts]
+            if earlier and off < max(earlier):
+                out.append((*g, ts, off, max(earlier), max(earlier) - off))
+    return out

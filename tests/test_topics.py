@@ -132,3 +132,16 @@ def test_message_forms(spark):
     assert bytes(table_messages(rows, "t", None, form="delimited").first()["value"]) == b"x[|][|]y"
     with pytest.raises(ValueError):
         table_messages(rows, "t", None, form="csv")
+
+
+@pytest.mark.parametrize("width", [1, 5_000_000, 3_600_000_000])
+def test_commit_rewinds_across_time_buckets(spark, width):
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    # Made-up commit log: a reset to 3 after 10, a retried commit, and a rewind within one second.
+    rows = [("g", "t", 0, 10, base), ("g", "t", 0, 3, base + dt.timedelta(seconds=5)),
+            ("g", "t", 0, 3, base + dt.timedelta(seconds=5)), ("g", "t", 0, 12, base + dt.timedelta(seconds=9)),
+            ("g", "t", 0, 11, base + dt.timedelta(seconds=10)), ("g", "t", 1, 4, base)]
+    df = spark.createDataFrame(rows, "group_id string, topic string, partition int, committed_offset bigint, commit_ts timestamp")
+    commits = [dict(zip(["group_id", "topic", "partition", "committed_offset", "commit_ts"], r)) for r in rows]
+    same_multiset(ops.commit_rewinds(df, width_us=width), model.commit_rewinds(commits))
+    assert len(model.commit_rewinds(commits)) == 2
