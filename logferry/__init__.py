@@ -18,6 +18,8 @@ Sub-packages:
 * ``plans`` - end-to-end publishing routes.
 * ``streaming`` - consumer routes as streaming queries.
 * ``jobs`` - ready-made jobs over a folder of input tables.
+* ``cli`` - ``python -m logferry``: run the configured consumer routes, publish to a topic, or
+  run one job.
 """
 
-__all__ = ["functions", "sources", "sinks", "operators", "plans", "streaming", "jobs"]
+__all__ = ["functions", "sources", "sinks", "operators", "plans", "streaming", "jobs", "cli"]
