@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logferry.llm import decontaminate, simhash
-from logferry.workspace import shared_root
+from logferry.llm import decontaminate, packing, simhash, token_store
+from logferry.workspace import new_run_dir, shared_root
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +48,17 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("starts") > 0).alias("contaminated"),
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Every document's pieces packed into sequences of 4096 tokens."""
+    path = vocabulary_path or vocabulary("word_bpe_49k.json")
+    return packing.pack_documents(table(spark, folder, "documents"), path, size=4096, end_id=1).withColumnRenamed("id", "doc_id")
+
+
+def stored_tokens(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Writes all documents' token ids to a token store and reports what reading it back gives."""
+    path = f"{new_run_dir(spark, 'tokens')}/store"
+    token_store.write_tokens(table(spark, folder, "documents"), path, vocabulary_path or vocabulary("byte_bpe_50k.json"), end_id=0)
+    read = token_store.read_tokens(spark, path)
+    return read.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
