@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logferry.llm import decontaminate, packing, simhash, token_store
+from logferry.llm import decontaminate, licenses, lines, neighbours, packing, quality, simhash, token_store
 from logferry.workspace import new_run_dir, shared_root
 
 
@@ -62,3 +62,28 @@ def stored_tokens(spark: SparkSession, folder: str, vocabulary_path: str | None
     token_store.write_tokens(table(spark, folder, "documents"), path, vocabulary_path or vocabulary("byte_bpe_50k.json"), end_id=0)
     read = token_store.read_tokens(spark, path)
     return read.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def line_spread_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that ten or more sources share."""
+    cleaned = lines.remove_boilerplate(table(spark, folder, "documents"), min_sites=10, removed_col="n_removed")
+    return cleaned.select("doc_id", "n_removed", "text")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score and whether it is good enough to keep."""
+    documents = table(spark, folder, "documents")
+    model = quality.fit(documents, quality.good_labels(table(spark, folder, "labels")))
+    scores = quality.score(documents, model)
+    return scores.select(F.col("id").alias("doc_id"), "evidence", "score", (F.col("score") >= 0.5).alias("keep"))
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states."""
+    return licenses.scan(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors nearest to each one whose id is divisible by 50."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors.where("vec_id % 50 = 0"), vectors, k=5)
