@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logferry.llm import decontaminate, licenses, lines, neighbours, packing, quality, simhash, token_store
+from logferry.llm import decontaminate, licenses, lines, neighbours, packing, quality, simhash, substrings, token_store
 from logferry.workspace import new_run_dir, shared_root
 
 
@@ -87,3 +87,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors nearest to each one whose id is divisible by 50."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 20 or more words that stand somewhere before."""
+    return substrings.remove_repeats(table(spark, folder, "documents"), window=20).withColumnRenamed("id", "doc_id")

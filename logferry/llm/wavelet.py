@@ -79,12 +79,15 @@ class WaveletMatrix:
 
     def rank(self, value, at) -> np.ndarray:
         """How often ``value`` occurs before the positions ``at``."""
-        start, end = self._range(np.asarray(value, np.int64), np.asarray(at, np.int64))
+        start, end = self.narrowed(value, 0, at)
         return end - start
 
-    def _range(self, value: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        value, at = np.broadcast_arrays(value, at)
-        start = np.zeros_like(at)
+    def narrowed(self, value, start, at) -> tuple[np.ndarray, np.ndarray]:
+        """The range ``start:at`` after all planes, where only occurrences of ``value`` are left.
+
+        Its length is their number; its ends count from the first occurrence of all.
+        """
+        value, start, at = np.broadcast_arrays(*(np.asarray(x, np.int64) for x in (value, start, at)))
         known = value >> len(self.planes) == 0
         for plane, zeros in enumerate(self.zeros):
             one = value >> (len(self.planes) - 1 - plane) & 1 == 1
@@ -97,7 +100,7 @@ class WaveletMatrix:
 
     def select(self, value: int, k) -> np.ndarray:
         """The position of the k-th occurrence (from 0) of ``value``; k may be an array."""
-        start, _ = self._range(np.int64(value), np.int64(self.length))
+        start, _ = self.narrowed(value, 0, self.length)
         at = np.asarray(k, np.int64) + start
         for plane in range(len(self.planes) - 1, -1, -1):
             _, before = self._directory(plane)
