@@ -87,11 +87,13 @@ def _runs(documents: DataFrame, window: int, only_anchors: bool) -> DataFrame:
 
 
 def _segments(wanted: DataFrame, window: int) -> DataFrame:
-    """The word ids of each wanted run of a document."""
+    """The word ids of each wanted run of a document; ``runs`` is NULL where none is wanted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, runs in zip(batch.column("id").to_pylist(), batch.column("text"), batch.column("runs")):
+                if not runs.is_valid:
+                    continue
                 ids, runs = word_ids(split_words(text.as_py())), runs.values.flatten()
                 anchor, start, count = (x.to_numpy() for x in runs)
                 words = [ids[a : a + n + window - 1].tobytes() for a, n in zip(start.tolist(), count.tolist())]
@@ -159,7 +161,8 @@ def remove_repeats(documents: DataFrame, *, id_col: str = "doc_id", text_col: st
     later = later.select("id", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
     wanted = first.select(F.col("first.id").alias("id"), F.struct("anchor", F.col("first.start").alias("start"), "windows").alias("run"))
     wanted = wanted.groupBy("id").agg(F.collect_list("run").alias("runs"))
-    ranges = later.union(_repeated_ranges(_segments(rows.join(wanted, "id"), window), window))
+    # a left join here as below, so that both use one shuffle of the texts
+    ranges = later.union(_repeated_ranges(_segments(rows.join(wanted, "id", "left"), window), window))
     ranges = ranges.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
