@@ -36,9 +36,15 @@ def job_functions() -> dict[str, object]:
     return found
 
 
+def _kafka(args) -> KafkaEndpoint:
+    """The brokers, with the settings given as ``key=value`` (security protocol, login, ...)."""
+    settings = dict(option.split("=", 1) for option in args.kafka_option)
+    return KafkaEndpoint(args.bootstrap_servers, settings)
+
+
 def _source(args) -> TopicTable | KafkaEndpoint:
     if args.bootstrap_servers:
-        return KafkaEndpoint(args.bootstrap_servers)
+        return _kafka(args)
     if not args.topics:
         raise SystemExit("give --topics (a topic table folder) or --bootstrap-servers")
     return TopicTable(args.topics, args.topic_glob)
@@ -58,6 +64,8 @@ def build_parser() -> argparse.ArgumentParser:
     consume.add_argument("--checkpoint-root", required=True, help="folder of route checkpoints")
     consume.add_argument("--database-root", help="folder for warehouse databases created by routes")
     consume.add_argument("--continuous", action="store_true", help="keep consuming until stopped")
+    consume.add_argument("--max-files", type=int, help="most files a micro-batch takes from a topic table")
+    consume.add_argument("--max-offsets", type=int, help="most records a micro-batch takes from Kafka")
     consume.add_argument("--trigger", help="processing-time trigger for --continuous, e.g. '10 seconds'")
 
     produce = sub.add_parser("produce", help="publish files, a keyed table or a warehouse table")
@@ -73,6 +81,12 @@ def build_parser() -> argparse.ArgumentParser:
     produce.add_argument("--target", help="topic table folder to publish to")
     produce.add_argument("--bootstrap-servers", help="Kafka brokers instead of a topic table")
 
+    for command in (consume, produce):
+        command.add_argument(
+            "--kafka-option", action="append", default=[], metavar="KEY=VALUE",
+            help="Kafka client setting such as security.protocol=SASL_SSL; may be repeated",
+        )
+
     job = sub.add_parser("job", help="run one job over a folder of input tables")
     job.add_argument("name", choices=sorted(job_functions()))
     job.add_argument("--input", required=True, help="folder holding the input tables")
@@ -85,15 +99,19 @@ def _consume(spark: SparkSession, args) -> None:
     routes = spark.read.parquet(args.routes)
     source = _source(args)
     if args.continuous:
-        roots = RouteRoots(args.keyed_root, args.archive_root, args.checkpoint_root, args.database_root)
+        roots = RouteRoots(
+            args.keyed_root, args.archive_root, args.checkpoint_root, args.database_root,
+            max_files_per_trigger=args.max_files, max_offsets_per_trigger=args.max_offsets,
+        )
         running = start_consumer_routes(spark, source, routes, roots, processing_time=args.trigger)
         for query in running.values():
             query.awaitTermination()
         return
     report = run_consumer_routes(
-        spark, source, routes, args.keyed_root, args.archive_root, args.checkpoint_root, args.database_root
+        spark, source, routes, args.keyed_root, args.archive_root, args.checkpoint_root, args.database_root,
+        max_files_per_trigger=args.max_files, max_offsets_per_trigger=args.max_offsets,
     )
-    report.show(truncate=False)
+    report.show(report.count(), truncate=False)
 
 
 def _produce(spark: SparkSession, args) -> None:
@@ -106,7 +124,7 @@ def _produce(spark: SparkSession, args) -> None:
         rows = read_table(spark, args.database, args.table)
         msgs = table_messages(rows, args.topic, args.key, form=args.form or "bracketed")
     if args.bootstrap_servers:
-        target = KafkaEndpoint(args.bootstrap_servers)
+        target = _kafka(args)
     elif args.target:
         target = TopicTable(args.target)
     else:

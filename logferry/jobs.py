@@ -10,7 +10,6 @@ create get a run suffix so that repeated runs in one session never mix.
 
 from __future__ import annotations
 
-import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +28,7 @@ from logferry.sinks.keyed import compact_into, ensure_keyed_table, upsert_record
 from logferry.sinks.topics import messages, settings_for
 from logferry.sources.catalog import read_table
 from logferry.sources.keyed import KeyedTable, read_cells
+from logferry.sources.files import is_folder
 from logferry.sources.topics import TopicTable, decode_records, read_topic_records, read_topic_stream
 from logferry.streaming import consumers
 from logferry.streaming.groups import resume_groups, start_positions_report, subscribed_records
@@ -49,22 +49,21 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def topic_source(folder: str) -> TopicTable:
+def topic_source(spark: SparkSession, folder: str) -> TopicTable:
     """The folder's topic records as a topic table (readable in batch and as a stream).
 
     ``topic_records.parquet`` may be a folder of part files (read as it is) or a single file
     (read from the folder with a file-name filter, since a stream reads folders).
     """
     path = f"{folder.rstrip('/')}/topic_records.parquet"
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local or os.path.isdir(local):
+    if is_folder(spark, path):
         return TopicTable(path)
     return TopicTable(folder.rstrip("/"), file_glob="topic_records.parquet")
 
 
 def topic_records(spark: SparkSession, folder: str, topics: list[str] | None = None) -> DataFrame:
     """The folder's topic records, optionally only those of some topics (pushed to the scan)."""
-    return read_topic_records(spark, topic_source(folder), topics=topics)
+    return read_topic_records(spark, topic_source(spark, folder), topics=topics)
 
 
 def run_database(name: str) -> str:
@@ -115,7 +114,7 @@ def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest every topic into a keyed table, setting malformed lines aside in a quarantine
     table while valid lines continue to the table; returns the quarantined lines."""
     run_dir = new_run_dir(spark, "quarantine")
-    stream = read_topic_stream(spark, topic_source(folder))
+    stream = read_topic_stream(spark, topic_source(spark, folder))
     consumers.topic_to_keyed(
         spark, stream, KeyedTable(f"{run_dir}/log_cells"), f"{run_dir}/checkpoint", quarantine=f"{run_dir}/malformed_lines"
     )
@@ -492,7 +491,7 @@ def fan_in_to_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, folder: str, topics: list[str]) -> DataFrame:
-    return read_topic_stream(spark, topic_source(folder), topics=topics)
+    return read_topic_stream(spark, topic_source(spark, folder), topics=topics)
 
 
 def topic_to_keyed(spark: SparkSession, folder: str) -> DataFrame:
@@ -569,7 +568,7 @@ def stream_resume_groups(spark: SparkSession, folder: str) -> DataFrame:
     run_dir = new_run_dir(spark, "resume")
     return resume_groups(
         spark,
-        topic_source(folder),
+        topic_source(spark, folder),
         table(spark, folder, "consumer_routes"),
         table(spark, folder, "topic_specs"),
         table(spark, folder, "offset_commits"),
@@ -583,7 +582,7 @@ def stream_start_position(spark: SparkSession, folder: str) -> DataFrame:
     run_dir = new_run_dir(spark, "start")
     return start_positions_report(
         spark,
-        topic_source(folder),
+        topic_source(spark, folder),
         table(spark, folder, "consumer_routes"),
         table(spark, folder, "topic_specs"),
         f"{run_dir}/read",
@@ -595,7 +594,7 @@ def subscribe_topic_list(spark: SparkSession, folder: str) -> DataFrame:
     """A stream subscribed to ``logs.app`` and ``logs.audit``; the records read."""
     run_dir = new_run_dir(spark, "subscribe")
     return subscribed_records(
-        spark, topic_source(folder), f"{run_dir}/out", f"{run_dir}/checkpoint", topics=["logs.app", "logs.audit"]
+        spark, topic_source(spark, folder), f"{run_dir}/out", f"{run_dir}/checkpoint", topics=["logs.app", "logs.audit"]
     )
 
 
@@ -604,7 +603,7 @@ def run_consumer_routes(spark: SparkSession, folder: str) -> DataFrame:
     run_dir = new_run_dir(spark, "routes")
     return dispatch_routes(
         spark,
-        topic_source(folder),
+        topic_source(spark, folder),
         table(spark, folder, "consumer_routes"),
         keyed_root=f"{run_dir}/keyed",
         archive_root=f"{run_dir}/archive",

@@ -27,6 +27,9 @@ from logferry.sinks.text import archive_batch
 from logferry.sources.catalog import table_identifier
 from logferry.sources.keyed import KeyedTable
 
+# The most rows that the console sink can print of a micro-batch.
+ALL_ROWS = 2**31 - 20
+
 LINE_ID = ["topic", "partition", "offset", "timestamp"]
 QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, pos int, line string, n_fields int"
 
@@ -54,6 +57,7 @@ class RouteRun:
     query: StreamingQuery | None = None
     outcome: str | None = None
     counts: dict[str, int] = field(default_factory=dict)
+    batches: list[str] = field(default_factory=list)
 
     def add(self, name: str, value: int | None) -> None:
         self.counts[name] = self.counts.get(name, 0) + int(value or 0)
@@ -151,6 +155,7 @@ def topic_to_keyed(
                 observed.where(~is_valid_record("fields")).select(
                     "topic", "partition", "offset", F.col("pos").cast("int").alias("pos"), "line", F.col("n_fields").cast("int")
                 ).write.mode("overwrite").parquet(f"{quarantine}/batch={tag}")
+            run.batches.append(tag)
             metrics = seen.get
             run.add("lines", metrics.get("lines"))
             run.add("malformed", metrics.get("malformed"))
@@ -221,7 +226,7 @@ def topic_to_files(
     decoded = records.select("topic", "timestamp", decode_utf8("value").alias("value"))
 
     def archive(batch: DataFrame, batch_id: int) -> None:
-        folders, archived = archive_batch(batch, prefix, batch_id)
+        folders, archived = archive_batch(batch, prefix, f"{route_tag(checkpoint)}-{batch_id}")
         run.add("folders", len(folders))
         run.add("archived", archived)
         if manifest and folders:
@@ -242,29 +247,23 @@ def topic_to_console(
     spark: SparkSession,
     records: DataFrame,
     checkpoint: str,
-    num_rows: int = 20,
+    num_rows: int = ALL_ROWS,
     transcript: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> RouteRun:
     """Print every record as a trace line on the console sink.
 
-    With ``transcript`` each micro-batch is printed the way the console sink prints it and its
-    lines are also appended to that Parquet folder.
+    The sink collects a micro-batch before it prints it, so limit the intake of ``records`` on
+    a long topic.  With ``transcript`` a second query, with a checkpoint of its own, appends the
+    same lines to that Parquet folder.
     """
     run = RouteRun()
     traced = trace_stream(records)
-    if transcript is None:
-        writer = traced.writeStream.format("console").option("truncate", "false").option("numRows", str(num_rows))
-        query = _start(writer, checkpoint, available_now, processing_time).start()
-        return _finish(run, query, available_now)
-
-    def show(batch: DataFrame, batch_id: int) -> None:
-        print("-------------------------------------------")
-        print(f"Batch: {batch_id}")
-        print("-------------------------------------------")
-        batch.show(num_rows, truncate=False)
-        batch.write.mode("overwrite").parquet(f"{transcript}/batch={batch_id}")
-
-    query = _start(traced.writeStream.foreachBatch(show), checkpoint, available_now, processing_time).start()
+    if transcript is not None:
+        writer = traced.writeStream.format("parquet").option("path", transcript)
+        copy = _start(writer, f"{checkpoint}-transcript", available_now, processing_time).start()
+        _finish(RouteRun(), copy, available_now)
+    writer = traced.writeStream.format("console").option("truncate", "false").option("numRows", str(num_rows))
+    query = _start(writer, checkpoint, available_now, processing_time).start()
     return _finish(run, query, available_now)

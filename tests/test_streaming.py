@@ -201,5 +201,5 @@ def test_topic_records_as_a_folder_of_parts(spark, tmp_root):
     src = f"{data_root()}/sf0.001"
     for name in ["topic_records", "consumer_routes", "topic_specs", "offset_commits"]:
         spark.read.parquet(f"{src}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
-    assert jobs.topic_source(folder).file_glob is None
+    assert jobs.topic_source(spark, folder).file_glob is None
     assert sorted(spark_rows(jobs.stream_resume_groups(spark, folder))) == sorted(spark_rows(jobs.stream_resume_groups(spark, src)))
