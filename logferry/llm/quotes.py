@@ -21,7 +21,8 @@ def quote_levels(text: Column) -> Column:
 
     Blank lines and lines that introduce a quotation are left out.
     """
-    lines = F.filter(F.split(text, r"\r?\n"), lambda line: ~F.regexp_replace(line, _MARKS, "").rlike(_INTRODUCTION))
+    # only a line that ends with a colon can be an introduction, which is cheap to see
+    lines = F.filter(F.split(text, r"\r?\n"), lambda line: ~(F.rtrim(line).endswith(":") & F.regexp_replace(line, _MARKS, "").rlike(_INTRODUCTION)))
     marked = F.transform(lines, lambda line: F.struct(
         F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), "[^>]", "")).alias("level"),
         F.regexp_replace(line, _MARKS, "").alias("line"),
@@ -63,15 +64,14 @@ def reply_conversations(
     A message answers the earlier message that wrote the passage it quotes at the lowest level;
     if several did, the latest of them, and for texts sent more than once the first sender.
     ``group_col`` restricts originals to the same group (a mailing list or mailbox).  Messages
-    with a NULL id or order are left out, repeated ids count once, and quotes of unknown
+    with a NULL id or order are left out, rows that share an id are one message, and quotes of unknown
     messages link to nothing.
     """
     group = F.col(group_col).cast("string") if group_col else F.lit("")
     rows = messages.select(
         F.coalesce(group, F.lit("")).alias("group"), F.col(order_col).alias("sent"), F.col(id_col).alias("id"), F.col(text_col).alias("text")
     ).where("id is not null and sent is not null")
-    rows = rows.groupBy("id").agg(F.min(F.struct("sent", "group", "text")).alias("m")).select("id", "m.*")
-    parts = passage_rows(rows).withColumn("key", passage_key(F.col("text"))).checkpoint()
+    parts = passage_rows(rows).select("group", "sent", "id", "level", passage_key(F.col("text")).alias("key")).checkpoint()
 
     written = parts.where("level = 0").groupBy("group", "key").agg(F.min(F.struct("sent", "id")).alias("original"))
     quoted = parts.where("level > 0").groupBy("group", "key", "sent", "id").agg(F.min("level").alias("level"))
@@ -79,9 +79,9 @@ def reply_conversations(
     nearest = links.groupBy("id").agg(F.min("level").alias("level"))
     parents = links.join(nearest, ["id", "level"]).groupBy("id").agg(F.max("original")["id"].alias("parent"))
 
-    own = parts.where("level = 0").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("first", "text"))).alias("own"))
-    own = own.select("id", F.array_join(F.transform("own", lambda x: x["text"]), "\n").alias("text"))
-    threads = _threads(rows.select("id", "sent").join(parents, "id", "left"))
+    unquoted = F.filter(quote_levels(F.col("text")), lambda x: x["level"] == 0)
+    own = rows.select("id", F.array_join(F.transform(unquoted, lambda x: x["line"]), "\n").alias("text")).groupBy("id").agg(F.max("text").alias("text"))
+    threads = _threads(rows.groupBy("id").agg(F.min("sent").alias("sent")).join(parents, "id", "left"))
     return threads.join(own, "id", "left").select("id", "parent", "conversation", "depth", "sent", F.coalesce("text", F.lit("")).alias("text"))
 
 
