@@ -87,14 +87,13 @@ def reply_conversations(
 
 def _threads(messages: DataFrame) -> DataFrame:
     """Adds ``conversation`` and ``depth`` by doubling: each step looks twice as far up, so the
-    number of steps is the logarithm of the longest chain.  A parent is always earlier."""
-    at = messages.select("id", "sent", "parent", F.coalesce("parent", "id").alias("up"), F.col("parent").isNotNull().cast("int").alias("depth")).checkpoint()
-    while True:
-        above = at.where("depth > 0").select(F.col("id").alias("up"), F.col("up").alias("above"), F.col("depth").alias("more"))
-        further = at.join(above, "up", "left")
-        at = further.select(
-            "id", "sent", "parent", F.coalesce("above", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("more").isNotNull().alias("moved"),
-        ).checkpoint()
-        if at.where("moved").isEmpty():
-            return at.select("id", "sent", "parent", F.col("up").alias("conversation"), "depth")
+    number of steps is the logarithm of the longest chain.  A parent is always earlier, and only
+    messages that have not reached their first message go on."""
+    replies = F.col("parent").isNotNull()
+    at = messages.select("id", "sent", "parent", F.coalesce("parent", "id").alias("up"), replies.cast("int").alias("depth"), replies.alias("open")).checkpoint()
+    while not at.where("open").isEmpty():
+        above = at.select(F.col("id").alias("up"), F.col("up").alias("above"), F.col("depth").alias("more"), F.col("open").alias("further"))
+        moved = at.where("open").drop("open").join(above, "up")
+        moved = moved.select("id", "sent", "parent", "above", F.col("depth") + F.col("more"), "further")
+        at = at.where("not open").union(moved).checkpoint()
+    return at.select("id", "sent", "parent", F.col("up").alias("conversation"), "depth")
