@@ -63,6 +63,12 @@ def split_fields(line: Column | str) -> Column:
     return F.split(F.rtrim(normalized, F.lit(DOLLAR)), r"\$", -1)
 
 
+def split_repaired_fields(line: Column | str) -> Column:
+    """Fields of a line whose producer also wrote a bare ``|`` where a delimiter belongs."""
+    marked = F.replace(_col(line), F.lit(BRACKET_DELIMITER), F.lit(DOLLAR))
+    return split_fields(F.replace(marked, F.lit("|"), F.lit(DOLLAR)))
+
+
 def is_valid_record(fields: Column | str, arity: int = 7) -> Column:
     """True for a line with exactly ``arity`` fields."""
     return F.size(_col(fields)) == F.lit(arity)
@@ -79,3 +85,13 @@ def row_key(fields: Column | str, prefix: str = "row") -> Column:
 def utc_hour(ts: Column | str) -> Column:
     """Start of the UTC hour of a timestamp, whatever the session time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / F.lit(3600)) * F.lit(3600))
+
+
+def is_log_time(text: Column) -> Column:
+    """True for a text that is wholly of the form ``yyyy-MM-dd HH:mm:ss``, with a time of day that exists."""
+    return text.rlike(r"\A\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z")
+
+
+def log_time(text: Column) -> Column:
+    """The UTC time in such a text; NULL for any other text or a date that does not exist."""
+    return F.when(is_log_time(text), F.concat(text, F.lit("+00:00"))).try_cast("timestamp")

@@ -21,12 +21,12 @@ from logferry.operators import keyed as keyed_ops
 from logferry.operators import parse
 from logferry.operators import topics as topic_ops
 from logferry.operators import warehouse as warehouse_ops
-from logferry.plans.publishing import fan_in_messages, keyed_messages, publish_messages, table_messages
+from logferry.plans.publishing import fan_in_messages, keyed_messages, publish_messages, store_line_messages, table_messages
 from logferry.schemas import APP_LOG_COLUMNS, DEFAULT_FAMILY, LOG_RECORD_COLUMNS, VERSION_TYPE
 from logferry.sinks import catalog as catalog_sink
 from logferry.sinks.keyed import compact_into, ensure_keyed_table, upsert_records
-from logferry.sinks.topics import messages, settings_for
-from logferry.sources.catalog import read_table
+from logferry.sinks.topics import TopicSettings, messages, settings_for
+from logferry.sources.catalog import read_table, table_identifier
 from logferry.sources.keyed import KeyedTable, read_cells
 from logferry.sources.files import is_folder
 from logferry.sources.topics import TopicTable, decode_records, read_topic_records, read_topic_stream
@@ -121,6 +121,18 @@ def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return consumers.read_quarantine(spark, f"{run_dir}/malformed_lines")
 
 
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined lines of all topics parsed again with a bare ``|`` as a delimiter too.
+
+    Recovered lines join the keyed table that the valid ones went to; the rest stays quarantined.
+    """
+    run_dir = new_run_dir(spark, "quarantine")
+    cells, malformed = KeyedTable(f"{run_dir}/log_cells"), f"{run_dir}/malformed_lines"
+    stream = read_topic_stream(spark, topic_source(spark, folder))
+    consumers.topic_to_keyed(spark, stream, cells, f"{run_dir}/checkpoint", quarantine=malformed)
+    return consumers.replay_quarantine(spark, malformed, cells, remaining=f"{run_dir}/still_malformed")
+
+
 def record_trace_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every record as an ``offset = .., key = .., value = ..`` line."""
     return topic_ops.record_trace_lines(topic_records(spark, folder))
@@ -191,6 +203,11 @@ def consumer_time_lag(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def topic_retention_cut(spark: SparkSession, folder: str, cut: str = "2026-03-04 00:00:00") -> DataFrame:
+    """What a retention cut at a UTC time would take from each partition, and where it then starts."""
+    return topic_ops.retention_cut(topic_records(spark, folder), cut)
+
+
 def out_of_order_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records timed earlier than some lower offset of their partition, with the lateness."""
     return topic_ops.out_of_order_records(topic_records(spark, folder))
@@ -435,6 +452,18 @@ def app_logs_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return load_warehouse_table(spark, table(spark, folder, "app_logs"), f" {database} ", " app_logs_store ", APP_LOG_COLUMNS, location)
 
 
+def warehouse_rewrite_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """``app_logs`` written anew as a table partitioned by day, without repeated and all-NULL rows.
+
+    Rows of one day are gathered into few files, and a very large day is split over several tasks.
+    """
+    rows = warehouse_ops.distinct_by_day(_app_logs(spark, folder)).hint("rebalance", "day")
+    database = run_database("ops_logs")
+    catalog_sink.ensure_database(spark, database, f"{new_run_dir(spark, 'warehouse')}/{database}.db")
+    rows.write.format("orc").partitionBy("day").saveAsTable(table_identifier(database, "app_logs_by_day"))
+    return read_table(spark, database, "app_logs_by_day")
+
+
 def append_warehouse_records(spark: SparkSession, folder: str) -> DataFrame:
     """Log lines parsed into seven columns (bad lines as NULL rows) appended to a new table."""
     rows = parse.null_padded_records(_log_lines(spark, folder), keep=[], line_col="value")
@@ -473,17 +502,54 @@ def keyed_to_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fan_in_to_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Log lines, keyed rows and warehouse rows published to ``logs.replay`` in one write.
+    """Log lines, keyed rows and warehouse rows published to ``logs.replay`` in one write, read back."""
+    msgs = fan_in_messages(_log_lines(spark, folder), _cells(spark, folder), _app_logs(spark, folder), REPLAY_TOPIC, "fan-in")
+    target = TopicTable(f"{new_run_dir(spark, 'topics')}/topics")
+    publish_messages(spark, msgs, target, settings_for(table(spark, folder, "topic_specs"), REPLAY_TOPIC))
+    return read_topic_records(spark, target, topics=[REPLAY_TOPIC], headers=True).select(
+        F.col("headers")[0]["value"].cast("string").alias("origin"),
+        "topic",
+        decode_utf8("key").alias("key"),
+        decode_utf8("value").alias("value"),
+    )
+
+
+def keyed_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of the keyed table published under its row key, with old and new value.
 
-    The message frame is staged once in the shared checkpoint folder; the published topic holds
-    exactly the returned rows.
+    Messages are sorted before they get their offsets, so that a follower sees the changes of one
+    row key in time order.
     """
-    msgs = fan_in_messages(_log_lines(spark, folder), _cells(spark, folder), _app_logs(spark, folder), REPLAY_TOPIC, "fan-in")
-    shared_root(spark)
-    staged = msgs.checkpoint(eager=True)
-    settings = settings_for(table(spark, folder, "topic_specs"), REPLAY_TOPIC)
-    publish_messages(spark, staged, TopicTable(f"{new_run_dir(spark, 'topics')}/topics"), settings)
-    return staged.select("origin", "topic", decode_utf8("key").alias("key"), decode_utf8("value").alias("value"))
+    changes = keyed_ops.value_changes(_cells(spark, folder)).orderBy("row_key", "ts_ms", "family", "qualifier")
+    body = F.to_json(F.struct("family", "qualifier", "ts_ms", "old_value", "new_value"))
+    target = TopicTable(f"{new_run_dir(spark, 'topics')}/topics")
+    feed = TopicSettings("keyed.changes", partitions=8)
+    publish_messages(spark, messages(changes, feed.topic, value=body, key=F.col("row_key")), target, feed)
+    stored = read_topic_records(spark, target, topics=[feed.topic])
+    fields = "family string, qualifier string, ts_ms bigint, old_value string, new_value string"
+    change = F.from_json(F.col("value").cast("string"), fields)
+    return stored.select(F.col("key").cast("string").alias("row_key"), change.alias("c")).select("row_key", "c.*")
+
+
+def mirror_topics_with_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """All topics copied with offsets that start afresh, and every group's position translated.
+
+    The new positions are also stored as commits beside the copied topics.
+    """
+    records, commits = topic_records(spark, folder), table(spark, folder, "offset_commits")
+    run_dir = new_run_dir(spark, "mirror")
+    topic_ops.renumbered(records).write.partitionBy("topic").parquet(f"{run_dir}/topics")
+    topic_ops.translated_positions(records, commits).write.parquet(f"{run_dir}/positions")
+    positions = spark.read.parquet(f"{run_dir}/positions")
+    positions.select(
+        "group_id",
+        "topic",
+        "partition",
+        F.col("new_position").alias("committed_offset"),
+        F.current_timestamp().alias("commit_ts"),
+        F.lit(None).cast("string").alias("metadata"),
+    ).write.parquet(f"{run_dir}/offset_commits")
+    return positions
 
 
 # ---------------------------------------------------------------------------------------
@@ -598,10 +664,56 @@ def subscribe_topic_list(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def consumers_to_shared_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Two consumer groups that append to one warehouse table at the same time; the table."""
+    run_dir, db = new_run_dir(spark, "shared-table"), run_database("ops_logs")
+    groups = [("grp-a", ["logs.app", "logs.web"]), ("grp-b", ["logs.app", "logs.batch"])]
+    routes = spark.createDataFrame(
+        [(group, 1, topics, f"{db}.log_events", None, True) for group, topics in groups],
+        "group_id string, mode int, topics array<string>, target string, column_family string, start_earliest boolean",
+    )
+    report = dispatch_routes(
+        spark, topic_source(spark, folder), routes, f"{run_dir}/keyed", f"{run_dir}/archive", f"{run_dir}/checkpoints", f"{run_dir}/warehouse"
+    )
+    failed = report.where("error IS NOT NULL").collect()
+    if failed:
+        raise RuntimeError(f"routes failed: {failed}")
+    return read_table(spark, db, "log_events")
+
+
+def relay_stores_through_topic(
+    spark: SparkSession, folder: str, topic: str = "relay", keys: tuple[str, str, str] = ("file", "keyed", "table")
+) -> DataFrame:
+    """Log lines, keyed rows and warehouse rows sent through one topic into the table of their layout.
+
+    Seven-field lines land in a log record table, eleven-field lines in the declared warehouse
+    layout, others in quarantine.  Returns every line of the topic with its message key, target
+    and fields.
+    """
+    run_dir, db = new_run_dir(spark, "relay"), run_database("ops_logs")
+    target = TopicTable(f"{run_dir}/topics")
+    msgs = store_line_messages(_log_lines(spark, folder), _cells(spark, folder), _app_logs(spark, folder), topic, keys)
+    publish_messages(spark, msgs, target, TopicSettings(topic, partitions=8))
+    tables = [(db, "records", LOG_RECORD_COLUMNS), (db, "events", APP_LOG_COLUMNS)]
+    consumers.topic_to_layouts(
+        spark, read_topic_stream(spark, target, topics=[topic]), tables, f"{run_dir}/quarantine", f"{run_dir}/checkpoint", f"{run_dir}/{db}.db"
+    )
+    lines = parse.with_fields(parse.payload_line_rows(read_topic_records(spark, target, topics=[topic]), keep=["key"]))
+    place = F.when(F.col("n_fields") == 7, "records").when(F.col("n_fields") == 11, "events").otherwise("quarantine")
+    return lines.select(decode_utf8("key").alias("source"), place.alias("target"), "fields")
+
+
+def machine_error_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit topic watched as a stream: lines and errors per machine and ten minutes of log time."""
+    run_dir = new_run_dir(spark, "machine-errors")
+    consumers.machine_windows(spark, _stream(spark, folder, ["logs.audit"]), f"{run_dir}/windows", f"{run_dir}/checkpoint")
+    return consumers.read_machine_windows(spark, f"{run_dir}/windows")
+
+
 def run_consumer_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Every configured consumer route run once by its mode, with a report per route."""
-    run_dir = new_run_dir(spark, "routes")
-    return dispatch_routes(
+    run_dir, token = new_run_dir(spark, "routes"), run_token()
+    report = dispatch_routes(
         spark,
         topic_source(spark, folder),
         table(spark, folder, "consumer_routes"),
@@ -609,8 +721,9 @@ def run_consumer_routes(spark: SparkSession, folder: str) -> DataFrame:
         archive_root=f"{run_dir}/archive",
         checkpoint_root=f"{run_dir}/checkpoints",
         database_root=f"{run_dir}/warehouse",
-        database_name=run_database,
+        database_name=lambda name: f"{name}_{token}",
     )
+    return report.drop("error")
 
 
 # ---------------------------------------------------------------------------------------

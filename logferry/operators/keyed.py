@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from logferry.operators.ordered import value_before
 from logferry.schemas import DEFAULT_FAMILY, KEYED_QUALIFIERS, LOG_RECORD_COLUMNS
 from logferry.sources.keyed import versioned
 
@@ -168,6 +169,18 @@ def family_usage(cells: DataFrame) -> DataFrame:
     )
 
 
+def value_changes(cells: DataFrame) -> DataFrame:
+    """One row per change of a cell: its time, the value just before (NULL at first) and the new one.
+
+    Versions of a cell follow each other by ``ts_ms``; one that repeats the value before it is no
+    change, a return to an earlier value is.
+    """
+    held = value_before(cells.select(*CELL_KEY, "ts_ms", "value"), CELL_KEY, "ts_ms", "value", "before")
+    return held.where(F.col("before").isNull() | ~F.col("before.value").eqNullSafe(F.col("value"))).select(
+        *CELL_KEY, "ts_ms", F.col("before.value").alias("old_value"), F.col("value").alias("new_value")
+    )
+
+
 def row_key_collisions(valid_lines: DataFrame) -> DataFrame:
     """Row keys produced by two or more distinct field tuples, with tuple and line counts.
 

@@ -57,3 +57,36 @@ def max_before(
     carried = tops.select(*group, "_bucket", F.max("_top").over(earlier).alias("_carried"))
     joined = local.join(carried, [*group, "_bucket"], "left")
     return joined.withColumn(out, F.greatest("_local", "_carried")).drop("_bucket", "_local", "_carried")
+
+
+def place_in_order(df: DataFrame, group: list[str], order: str, out: str, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """One row per (group, ``order``) with ``out``: how many lower ``order`` values the group has.
+
+    Rows sharing group and ``order`` are taken as copies, so places run 0, 1, 2, ... without gaps.
+    """
+    tagged = _tagged(df, order, width)
+    in_bucket = Window.partitionBy(*group, "_bucket").orderBy(order)
+    local = _bucketed(tagged, group, order).withColumn("_place", F.row_number().over(in_bucket) - 1)
+    sizes = tagged.groupBy(*group, "_bucket").agg(F.count_distinct(order).alias("_size"))
+    earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*group, "_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    joined = local.join(starts, [*group, "_bucket"])
+    return joined.withColumn(out, (F.col("_start") + F.col("_place")).cast("long")).drop("_bucket", "_place", "_start")
+
+
+def value_before(
+    df: DataFrame, group: list[str], order: str, value: str, out: str, width: int = DEFAULT_WIDTH
+) -> DataFrame:
+    """One row per (group, ``order``) with ``out``: a struct of the ``value`` just before it.
+
+    The struct is NULL where no lower ``order`` exists, which tells that case from a NULL value.
+    Rows sharing group and ``order`` are taken as copies.
+    """
+    tagged = _tagged(df, order, width).withColumn("_held", F.struct(F.col(value).alias("value")))
+    in_bucket = Window.partitionBy(*group, "_bucket").orderBy(order)
+    local = _bucketed(tagged, group, order).withColumn("_local", F.lag("_held").over(in_bucket))
+    lasts = tagged.groupBy(*group, "_bucket").agg(F.max_by("_held", order).alias("_last"))
+    across = Window.partitionBy(*group).orderBy("_bucket")
+    carried = lasts.select(*group, "_bucket", F.lag("_last").over(across).alias("_carried"))
+    joined = local.join(carried, [*group, "_bucket"])
+    return joined.withColumn(out, F.coalesce("_local", "_carried")).drop("_bucket", "_held", "_local", "_carried")

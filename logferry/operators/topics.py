@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from logferry.functions.render import trace_line
 from logferry.functions.text import (
@@ -22,7 +23,7 @@ from logferry.functions.text import (
     utc_hour,
 )
 from logferry.operators.common import broadcast_if_bounded
-from logferry.operators.ordered import max_before, next_value
+from logferry.operators.ordered import max_before, next_value, place_in_order
 
 PARTITION = ["topic", "partition"]
 RECORD_ID = ["topic", "partition", "offset"]
@@ -127,52 +128,59 @@ def group_positions(routes: DataFrame, specs: DataFrame, commits: DataFrame) ->
     return parts.join(latest, ["group_id", *PARTITION], "left")
 
 
-def _readers(routes: DataFrame, specs: DataFrame, commits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Route partitions with their committed offsets, and the offset each group reads from.
+def _readers(routes: DataFrame, specs: DataFrame, commits: DataFrame) -> DataFrame:
+    """Route partitions with their committed offset and ``from_offset``, where the group reads on.
 
     Without a commit a group reads everything if it starts at the oldest record, else nothing
-    (no reader row).  Both frames are configuration-sized; the second is broadcast after a
-    size check.
+    (NULL).
     """
-    positions = group_positions(routes, specs, commits)
     threshold = F.when(F.col("committed").isNotNull(), F.col("committed")).when(
         F.col("start_earliest"), F.lit(LONG_MIN)
     )
-    readers = broadcast_if_bounded(
-        positions.select("group_id", *PARTITION, threshold.alias("from_offset")).where(F.col("from_offset").isNotNull())
-    )
-    return positions, readers
+    return group_positions(routes, specs, commits).withColumn("from_offset", threshold)
 
 
-def _unread(offsets: DataFrame, readers: DataFrame, *aggregates) -> DataFrame:
-    """Per group and partition, aggregates over the distinct offsets the group has not read.
+def records_from(offsets: DataFrame, starts: DataFrame) -> DataFrame:
+    """For each distinct start of a partition, the ``records`` at or after it and the ``oldest`` time.
 
-    Each offset meets only the groups that read its partition; counts combine map-side.
+    ``offsets`` has one row per record (topic, partition, offset, timestamp); ``starts`` names
+    offsets (topic, partition, from_offset), a few per partition.  A record counts once, at the
+    greatest start that does not exceed its offset, and the counts are then summed from the
+    highest start down: the work does not grow with the number of starts times the records.
     """
-    return (
-        offsets.join(readers, PARTITION)
-        .where(F.col("offset") >= F.col("from_offset"))
-        .groupBy("group_id", *PARTITION)
-        .agg(*aggregates)
+    place = [*PARTITION, "from_offset"]
+    distinct = starts.where(F.col("from_offset").isNotNull()).select(*place).distinct()
+    levels = distinct.groupBy(*PARTITION).agg(F.collect_list("from_offset").alias("levels"))
+    level = F.array_max(F.filter("levels", lambda start: start <= F.col("offset")))
+    counted = (
+        offsets.join(levels, PARTITION)
+        .select(*PARTITION, level.alias("from_offset"), "timestamp")
+        .groupBy(*place)
+        .agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"))
+    )
+    upward = Window.partitionBy(*PARTITION).orderBy(F.desc("from_offset")).rowsBetween(Window.unboundedPreceding, 0)
+    return distinct.join(counted, place, "left").select(
+        *place,
+        F.coalesce(F.sum("n").over(upward), F.lit(0)).cast("long").alias("records"),
+        F.min("first").over(upward).alias("oldest"),
     )
 
 
 def consumer_lag(routes: DataFrame, specs: DataFrame, commits: DataFrame, records: DataFrame) -> DataFrame:
     """Per group and partition: committed offset, end offset and distinct records not yet read."""
-    positions, readers = _readers(routes, specs, commits)
-    offsets = records.select(*RECORD_ID).distinct()
-    ends = offsets.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("end_offset"))
-    pending = _unread(offsets, readers, F.count(F.lit(1)).alias("pending"))
+    readers = _readers(routes, specs, commits)
+    offsets = distinct_records(records, ["timestamp"])
+    ends = records.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("end_offset"))
     return (
-        positions.join(ends, PARTITION, "left")
-        .join(pending, ["group_id", *PARTITION], "left")
+        readers.join(ends, PARTITION, "left")
+        .join(records_from(offsets, readers), [*PARTITION, "from_offset"], "left")
         .select(
             "group_id",
             "topic",
             "partition",
             "committed",
             "end_offset",
-            F.coalesce("pending", F.lit(0)).cast("long").alias("pending"),
+            F.coalesce("records", F.lit(0)).cast("long").alias("pending"),
         )
     )
 
@@ -181,21 +189,63 @@ def consumer_time_lag(routes: DataFrame, specs: DataFrame, commits: DataFrame, r
     """Per group and partition: unread records, the time of the oldest unread record, the time of
     the newest record, and how far behind the group is in time (microseconds; NULL when nothing
     is unread).  Unread is as in ``consumer_lag``."""
-    positions, readers = _readers(routes, specs, commits)
-    offsets = distinct_records(records, ["timestamp"])
-    newest = offsets.groupBy(*PARTITION).agg(F.max("timestamp").alias("newest_ts"))
-    unread = _unread(offsets, readers, F.count(F.lit(1)).alias("pending"), F.min("timestamp").alias("oldest_unread_ts"))
+    readers = _readers(routes, specs, commits)
+    newest = records.groupBy(*PARTITION).agg(F.max("timestamp").alias("newest_ts"))
+    unread = records_from(distinct_records(records, ["timestamp"]), readers)
     return (
-        positions.join(newest, PARTITION, "left")
-        .join(unread, ["group_id", *PARTITION], "left")
+        readers.join(newest, PARTITION, "left")
+        .join(unread, [*PARTITION, "from_offset"], "left")
         .select(
             "group_id",
             "topic",
             "partition",
-            F.coalesce("pending", F.lit(0)).cast("long").alias("pending"),
-            "oldest_unread_ts",
+            F.coalesce("records", F.lit(0)).cast("long").alias("pending"),
+            F.col("oldest").alias("oldest_unread_ts"),
             "newest_ts",
-            (F.unix_micros("newest_ts") - F.unix_micros("oldest_unread_ts")).alias("lag_us"),
+            (F.unix_micros("newest_ts") - F.unix_micros("oldest")).alias("lag_us"),
+        )
+    )
+
+
+def retention_cut(records: DataFrame, cut: str) -> DataFrame:
+    """What dropping records older than ``cut`` (a UTC time) takes from the start of each partition.
+
+    A partition loses the records before its first one, by offset, that is timed at or after the
+    cut; older records behind that one stay.  ``start_offset`` is where the partition then
+    begins: its end offset when nothing stays.  Nothing is deleted.
+    """
+    cut_time = F.lit(f"{cut}+00:00").cast("timestamp")
+    starts = records.groupBy(*PARTITION).agg(
+        F.coalesce(F.min(F.when(F.col("timestamp") >= cut_time, F.col("offset"))), F.max("offset") + 1).alias("from_offset")
+    )
+    offsets = distinct_records(records, ["timestamp"])
+    totals = offsets.groupBy(*PARTITION).agg(F.count(F.lit(1)).alias("total"))
+    return (
+        totals.join(records_from(offsets, starts), PARTITION)
+        .select(*PARTITION, (F.col("total") - F.col("records")).alias("removed"), F.col("from_offset").alias("start_offset"))
+    )
+
+
+def renumbered(records: DataFrame) -> DataFrame:
+    """Each record once, with the offsets of every partition running 0, 1, 2, ... in their old order."""
+    placed = place_in_order(records, PARTITION, "offset", "new_offset")
+    return placed.select([F.col("new_offset").alias(c) if c == "offset" else F.col(c) for c in records.columns])
+
+
+def translated_positions(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each group's committed position, and the same place once the records are ``renumbered``."""
+    latest = latest_commits(commits).select("group_id", *PARTITION, F.col("committed_offset").alias("from_offset"))
+    offsets = distinct_records(records, ["timestamp"])
+    totals = offsets.groupBy(*PARTITION).agg(F.count(F.lit(1)).alias("total"))
+    unread = records_from(offsets, latest)
+    return (
+        latest.join(unread, [*PARTITION, "from_offset"], "left")
+        .join(totals, PARTITION, "left")
+        .select(
+            "group_id",
+            *PARTITION,
+            F.col("from_offset").alias("old_position"),
+            F.coalesce(F.col("total") - F.col("records"), F.lit(0)).cast("long").alias("new_position"),
         )
     )
 

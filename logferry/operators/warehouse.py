@@ -1,12 +1,12 @@
-"""Jobs over warehouse log tables: quality counts and delimited export."""
+"""Jobs over warehouse log tables: quality counts, rewriting, reconciling and delimited export."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logferry.functions.render import bracketed_row, delimited_row
-from logferry.functions.text import split_fields
+from logferry.functions.text import is_log_time, split_fields
 
 
 def quality_counts(table: DataFrame) -> DataFrame:
@@ -34,6 +34,31 @@ def quality_counts(table: DataFrame) -> DataFrame:
     )
 
 
+def day_of(text: Column) -> Column:
+    """The date in a ``yyyy-MM-dd HH:mm:ss`` text; NULL unless all of it is a real date and time."""
+    day = F.when(is_log_time(text), F.substring(text, 1, 10)).try_cast("date")
+    return F.when(F.year(day) >= 1, day)
+
+
+def distinct_by_day(table: DataFrame, time_column: str = "LogDate") -> DataFrame:
+    """Each distinct row once with its ``day``, without the all-NULL rows that bad lines leave."""
+    filled = F.coalesce(*[F.col(c) for c in table.columns]).isNotNull()
+    return table.where(filled).distinct().withColumn("day", day_of(F.col(time_column)))
+
+
+def delivery_differences(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows that two tables of the same columns hold a different number of times.
+
+    One combinable aggregation over both sides, so repeated rows cost no join.
+    """
+    columns = expected.columns
+    sides = expected.select("*", F.lit(1).alias("e"), F.lit(0).alias("f")).unionByName(
+        found.select(*columns, F.lit(0).alias("e"), F.lit(1).alias("f"))
+    )
+    counts = sides.groupBy(*columns).agg(F.sum("e").alias("expected"), F.sum("f").alias("found"))
+    return counts.where(F.col("expected") != F.col("found"))
+
+
 def delimited_export(table: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each row as a ``[|]``-delimited line, and whether the topic parser gives the row back.
 

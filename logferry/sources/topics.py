@@ -14,10 +14,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from logferry.functions.text import decode_utf8
 from logferry.schemas import TOPIC_RECORD_COLUMNS, TOPIC_RECORD_SCHEMA
 
+# Message headers, as Spark's Kafka source and sink have them.
+HEADERS_TYPE = ArrayType(StructType([StructField("key", StringType()), StructField("value", BinaryType())]))
+
 
 @dataclass(frozen=True)
 class TopicTable:
@@ -72,12 +76,21 @@ def read_topic_records(
     source: TopicTable | KafkaEndpoint,
     topics: list[str] | None = None,
     pattern: str | None = None,
+    headers: bool = False,
 ) -> DataFrame:
-    """All records of a topic table (or a bounded Kafka read), with the fixed record schema."""
+    """All records of a topic table (or a bounded Kafka read), with the fixed record schema.
+
+    With ``headers`` their message headers follow in a column of that name.
+    """
+    columns = TOPIC_RECORD_COLUMNS + (["headers"] if headers else [])
     if isinstance(source, KafkaEndpoint):
         reader = _kafka_subscribe(spark.read.format("kafka").options(**source.reader_options()), topics, pattern)
-        return reader.option("startingOffsets", "earliest").load().select(*TOPIC_RECORD_COLUMNS)
-    df = _table_reader(spark.read, source).parquet(source.path).select(*TOPIC_RECORD_COLUMNS)
+        reader = reader.option("startingOffsets", "earliest").option("includeHeaders", headers)
+        return reader.load().select(*columns)
+    reader = _table_reader(spark.read, source)
+    if headers:
+        reader = reader.schema(StructType([*TOPIC_RECORD_SCHEMA.fields, StructField("headers", HEADERS_TYPE)]))
+    df = reader.parquet(source.path).select(*columns)
     if topics is None and pattern is None:
         return df
     return df.where(subscription(topics, pattern))

@@ -15,39 +15,57 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logferry.functions.render import trace_line
-from logferry.functions.text import decode_utf8, is_valid_record, row_key, split_fields
+from logferry.functions.text import decode_utf8, is_valid_record, log_time, row_key, split_fields, split_repaired_fields
 from logferry.operators.parse import payload_line_rows
-from logferry.schemas import DEFAULT_FAMILY, LOG_RECORD_COLUMNS, VERSION_TYPE
+from logferry.schemas import APP_LOG_COLUMNS, DEFAULT_FAMILY, LOG_RECORD_COLUMNS, VERSION_TYPE
 from logferry.sinks import catalog as catalog_sink
 from logferry.sinks.keyed import ensure_keyed_table, upsert_records
 from logferry.sinks.text import archive_batch
 from logferry.sources.catalog import table_identifier
 from logferry.sources.keyed import KeyedTable
+from logferry.streaming.progress import MetricTotals
 
 # The most rows that the console sink can print of a micro-batch.
 ALL_ROWS = 2**31 - 20
 
 LINE_ID = ["topic", "partition", "offset", "timestamp"]
-QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, pos int, line string, n_fields int"
+QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, pos int, line string, n_fields int"
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Malformed lines a route set aside under ``path`` (all micro-batches; none before the first)."""
+    return _quarantined(spark, path).drop("timestamp")
+
+
+def _quarantined(spark: SparkSession, path: str) -> DataFrame:
     try:
         stored = spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return stored.select("topic", "partition", "offset", "pos", "line", "n_fields")
+    return stored.select(*LINE_ID, "pos", "line", "n_fields")
+
 
+def replay_quarantine(spark: SparkSession, path: str, table: KeyedTable, remaining: str) -> DataFrame:
+    """Parse quarantined lines again, taking a bare ``|`` as a delimiter too.
 
-def input_rows(query: StreamingQuery | None) -> int:
-    """Source records a query has read, summed over its recent micro-batches."""
-    return sum(int(p.numInputRows or 0) for p in query.recentProgress) if query else 0
+    Lines that now have seven fields are upserted into the keyed table as their route would have
+    done; the others are written to the new quarantine folder ``remaining``.  Returns every
+    quarantined line's place, whether it was ``recovered``, and its fields (NULL if not).
+    """
+    lines = _quarantined(spark, path).withColumn("fields", split_repaired_fields("line"))
+    ok = is_valid_record("fields")
+    parsed = lines.select(
+        "*", ok.alias("recovered"), *[F.when(ok, F.get("fields", i)).alias(c) for i, c in enumerate(LOG_RECORD_COLUMNS)]
+    )
+    ensure_keyed_table(spark, table, DEFAULT_FAMILY)
+    upsert_records(table, parsed.where("recovered"), version=line_version(), key=row_key("fields"))
+    parsed.where("NOT recovered").select(*LINE_ID, "pos", "line", "n_fields").write.parquet(remaining)
+    return parsed.select("topic", "partition", "offset", "pos", "recovered", *LOG_RECORD_COLUMNS)
 
 
 @dataclass
@@ -63,21 +81,22 @@ class RouteRun:
         self.counts[name] = self.counts.get(name, 0) + int(value or 0)
 
 
-def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None):
+def _run(
+    run: RouteRun, spark: SparkSession, writer: DataStreamWriter, checkpoint: str, available_now: bool, processing_time: str | None
+) -> RouteRun:
+    """Start a route's query; with ``available_now`` wait for its end and take its exact counts."""
     writer = writer.option("checkpointLocation", checkpoint)
-    if available_now:
-        return writer.trigger(availableNow=True)
-    if processing_time:
-        return writer.trigger(processingTime=processing_time)
-    return writer
-
-
-def _finish(run: RouteRun, query: StreamingQuery, available_now: bool) -> RouteRun:
-    run.query = query
-    if available_now:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+    if not available_now:
+        run.query = (writer.trigger(processingTime=processing_time) if processing_time else writer).start()
+        return run
+    totals = MetricTotals()
+    spark.streams.addListener(totals)
+    try:
+        run.query = writer.trigger(availableNow=True).start()
+        run.query.awaitTermination()
+        run.counts.update(totals.final(run.query))
+    finally:
+        spark.streams.removeListener(totals)
     return run
 
 
@@ -153,7 +172,7 @@ def topic_to_keyed(
                 valid.select(key.alias("row_key")).distinct().write.mode("overwrite").parquet(f"{key_log}/batch={tag}")
             if quarantine:
                 observed.where(~is_valid_record("fields")).select(
-                    "topic", "partition", "offset", F.col("pos").cast("int").alias("pos"), "line", F.col("n_fields").cast("int")
+                    *LINE_ID, F.col("pos").cast("int").alias("pos"), "line", F.col("n_fields").cast("int")
                 ).write.mode("overwrite").parquet(f"{quarantine}/batch={tag}")
             run.batches.append(tag)
             metrics = seen.get
@@ -163,8 +182,7 @@ def topic_to_keyed(
             if reused:
                 observed.unpersist()
 
-    query = _start(lines.writeStream.foreachBatch(upsert), checkpoint, available_now, processing_time).start()
-    return _finish(run, query, available_now)
+    return _run(run, spark, lines.writeStream.foreachBatch(upsert), checkpoint, available_now, processing_time)
 
 
 def topic_to_table(
@@ -180,31 +198,111 @@ def topic_to_table(
 ) -> RouteRun:
     """Append every payload line to a columnar warehouse table; malformed lines become NULL rows.
 
-    Names are trimmed and quoted.  The database and table are created if missing and owned by
-    this route's checkpoint; another stream or a batch writer is refused.  Spark's file sink
-    commits each micro-batch exactly once through the checkpoint.
+    Names are trimmed and quoted; the database and table are created if missing.  Several routes
+    may feed one table at the same time: each micro-batch has a folder of its own in the table,
+    named by route and batch, and a batch that is run again after a failure replaces that folder.
     """
     catalog_sink.ensure_database(spark, database, database_location)
-    run = RouteRun(
-        outcome=catalog_sink.ensure_table(
-            spark, database, table, columns, writer=catalog_sink.STREAM_WRITER, checkpoint=checkpoint
-        )
-    )
-    catalog_sink.check_writer(spark, database, table, catalog_sink.STREAM_WRITER, checkpoint)
-    lines = parsed_lines(records)
+    run = RouteRun(outcome=catalog_sink.ensure_table(spark, database, table, columns))
+    folder = catalog_sink.batch_root(spark, database, table)
+    route = route_tag(checkpoint)
     ok = is_valid_record("fields", len(columns))
-    rows = lines.observe(
-        "ingest", F.count(F.lit(1)).alias("lines"), F.count(F.when(~ok, 1)).alias("malformed")
-    ).select(*[F.when(ok, F.get("fields", i)).alias(c) for i, c in enumerate(columns)])
-    writer = rows.writeStream.format("orc").outputMode("append")
-    query = _start(writer, checkpoint, available_now, processing_time).toTable(table_identifier(database, table))
-    _finish(run, query, available_now)
-    for progress in query.recentProgress:
-        metrics = (progress.observedMetrics or {}).get("ingest")
-        if metrics is not None:
-            run.add("lines", metrics["lines"])
-            run.add("malformed", metrics["malformed"])
-    return run
+    rows = (
+        parsed_lines(records)
+        .observe("ingest", F.count(F.lit(1)).alias("lines"), F.count(F.when(~ok, 1)).alias("malformed"))
+        .select(*[F.when(ok, F.get("fields", i)).alias(c) for i, c in enumerate(columns)])
+    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").orc(f"{folder}/{route}-{batch_id}")
+        spark.catalog.refreshTable(table_identifier(database, table))
+
+    return _run(run, spark, rows.writeStream.foreachBatch(append), checkpoint, available_now, processing_time)
+
+
+def topic_to_layouts(
+    spark: SparkSession,
+    records: DataFrame,
+    tables: list[tuple[str, str, list[str]]],
+    quarantine: str,
+    checkpoint: str,
+    database_location: str | None = None,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> RouteRun:
+    """Append each payload line to the warehouse table whose column count it has.
+
+    ``tables`` lists database, table and columns, each with another number of columns; they are
+    created if missing.  Lines that fit none go to the ``quarantine`` folder.
+    """
+    folders = []
+    for database, table, columns in tables:
+        catalog_sink.ensure_database(spark, database, database_location)
+        catalog_sink.ensure_table(spark, database, table, columns)
+        folders.append((catalog_sink.batch_root(spark, database, table), table_identifier(database, table), columns))
+    route = route_tag(checkpoint)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.persist()
+        try:
+            for folder, name, columns in folders:
+                rows = lines.where(is_valid_record("fields", len(columns)))
+                rows.select(*[F.get("fields", i).alias(c) for i, c in enumerate(columns)]).write.mode("overwrite").orc(
+                    f"{folder}/{route}-{batch_id}"
+                )
+                spark.catalog.refreshTable(name)
+            lines.where(~F.col("n_fields").isin([len(columns) for *_, columns in tables])).select(
+                *LINE_ID, F.col("pos").cast("int").alias("pos"), "line", F.col("n_fields").cast("int")
+            ).write.mode("overwrite").parquet(f"{quarantine}/batch={route}-{batch_id}")
+        finally:
+            lines.unpersist()
+
+    return _run(RouteRun(), spark, parsed_lines(records).writeStream.foreachBatch(land), checkpoint, available_now, processing_time)
+
+
+WINDOW_SCHEMA = "machine string, window_start timestamp, lines bigint, errors bigint, batch bigint"
+
+
+def machine_windows(
+    spark: SparkSession,
+    records: DataFrame,
+    output: str,
+    checkpoint: str,
+    width: str = "10 minutes",
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> RouteRun:
+    """Count log lines and errors per machine and window of log time, as records of one topic arrive.
+
+    Only eleven-field lines with a real ``LogDate`` count, and copies of a record count once.
+    However late a line is, it updates its window: the state keeps every window and record
+    number, so a long-running query needs the RocksDB state store.  Each micro-batch writes the
+    windows it changed to ``output``; ``read_machine_windows`` gives the latest counts.
+    """
+    field = {name: F.get("fields", i) for i, name in enumerate(APP_LOG_COLUMNS)}
+    lines = parsed_lines(records.dropDuplicates(["partition", "offset"])).where(is_valid_record("fields", len(APP_LOG_COLUMNS)))
+    timed = lines.select(
+        field["LogMachineName"].alias("machine"),
+        log_time(field["LogDate"]).alias("at"),
+        F.upper(F.trim(field["LogLevel"])).isin("ERROR", "FATAL").alias("error"),
+    ).where(F.col("at").isNotNull())
+    counts = timed.groupBy("machine", F.window("at", width).alias("w")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("error").alias("errors")
+    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("machine", F.col("w.start").alias("window_start"), "lines", "errors", F.lit(batch_id).cast("long").alias("batch"))
+        rows.write.mode("overwrite").parquet(f"{output}/{batch_id}")
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(store)
+    return _run(RouteRun(), spark, writer, checkpoint, available_now, processing_time)
+
+
+def read_machine_windows(spark: SparkSession, output: str) -> DataFrame:
+    """The latest counts of every machine and window."""
+    written = spark.read.schema(WINDOW_SCHEMA).option("recursiveFileLookup", "true").parquet(output)
+    latest = written.groupBy("machine", "window_start").agg(F.max_by(F.struct("lines", "errors"), "batch").alias("c"))
+    return latest.select("machine", "window_start", "c.*")
 
 
 def topic_to_files(
@@ -234,8 +332,7 @@ def topic_to_files(
                 "overwrite"
             ).parquet(f"{manifest}/batch={batch_id}")
 
-    query = _start(decoded.writeStream.foreachBatch(archive), checkpoint, available_now, processing_time).start()
-    return _finish(run, query, available_now)
+    return _run(run, spark, decoded.writeStream.foreachBatch(archive), checkpoint, available_now, processing_time)
 
 
 def trace_stream(records: DataFrame) -> DataFrame:
@@ -262,8 +359,6 @@ def topic_to_console(
     traced = trace_stream(records)
     if transcript is not None:
         writer = traced.writeStream.format("parquet").option("path", transcript)
-        copy = _start(writer, f"{checkpoint}-transcript", available_now, processing_time).start()
-        _finish(RouteRun(), copy, available_now)
+        _run(RouteRun(), spark, writer, f"{checkpoint}-transcript", available_now, processing_time)
     writer = traced.writeStream.format("console").option("truncate", "false").option("numRows", str(num_rows))
-    query = _start(writer, checkpoint, available_now, processing_time).start()
-    return _finish(run, query, available_now)
+    return _run(run, spark, writer, checkpoint, available_now, processing_time)

@@ -585,3 +585,101 @@ def commit_rewinds(commits):
             if earlier and off < max(earlier):
                 out.append((*g, ts, off, max(earlier), max(earlier) - off))
     return out
+
+
+def quarantine_replay(recs):
+    out = []
+    for r, pos, line in topic_lines(recs):
+        if len(fields(line)) != 7:
+            f = fields(line.replace("[|]", "$").replace("|", "$"))
+            out.append((r["topic"], r["partition"], r["offset"], pos, len(f) == 7, *(f if len(f) == 7 else [None] * 7)))
+    return out
+
+
+def partitions(recs):
+    out = defaultdict(dict)
+    for (topic, part, offset), r in distinct_records(recs).items():
+        out[topic, part][offset] = r
+    return out
+
+
+def topic_retention_cut(recs, cut_us):
+    out = []
+    for (topic, part), held in partitions(recs).items():
+        start = next((o for o in sorted(held) if micros(held[o]["timestamp"]) >= cut_us), max(held) + 1)
+        out.append((topic, part, sum(o < start for o in held), start))
+    return out
+
+
+def mirrored_positions(recs, commits):
+    held, latest = partitions(recs), {}
+    for c in commits:
+        place = (c["group_id"], c["topic"], c["partition"])
+        latest[place] = max(latest.get(place, (dt.datetime.min.replace(tzinfo=c["commit_ts"].tzinfo), -1)), (c["commit_ts"], c["committed_offset"]))
+    return [(*place, pos, sum(o < pos for o in held.get(place[1:], ()))) for place, (_, pos) in latest.items()]
+
+
+def keyed_change_feed(cells):
+    versions = defaultdict(dict)
+    for c in cells:
+        versions[c["row_key"], c["family"], c["qualifier"]][c["ts_ms"]] = c["value"]
+    out = []
+    for cell, held in versions.items():
+        before = None
+        for i, ts in enumerate(sorted(held)):
+            if i == 0 or held[ts] != before:
+                out.append((*cell, ts, before, held[ts]))
+            before = held[ts]
+    return out
+
+
+def log_time(text):
+    if text is None or len(text) != 19 or not text.isascii():
+        return None
+    try:
+        return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
+    except ValueError:
+        return None
+
+
+def warehouse_rewrite_by_day(app):
+    distinct = {tuple(r[c] for c in APP) for r in app}
+    return [(*r, t.date() if (t := log_time(r[0])) else None) for r in distinct if any(v is not None for v in r)]
+
+
+def machine_error_windows(recs):
+    acc = defaultdict(lambda: [0, 0])
+    for _, _, line in topic_lines(distinct_records(recs).values(), {"logs.audit"}):
+        f = fields(line)
+        at = log_time(f[0]) if len(f) == 11 else None
+        if at is not None:
+            a = acc[f[4], at.replace(minute=at.minute // 10 * 10, second=0)]
+            a[0] += 1
+            a[1] += f[1].strip(" ").upper() in ("ERROR", "FATAL")
+    return [(*k, *a) for k, a in acc.items()]
+
+
+def consumers_to_shared_table(recs):
+    twice = recs + [r for r in recs if r["topic"] == "logs.app"]
+    return [r[4:] for r in null_padded_log_records([r for r in twice if r["topic"] in ("logs.app", "logs.web", "logs.batch")])]
+
+
+def relay_stores_through_topic(log, cells, app):
+    wide = defaultdict(dict)
+    for (row, family, qualifier), c in current_cells(cells).items():
+        if family == "cf" and qualifier in [f"LogC{i}" for i in range(7)]:
+            wide[row][qualifier] = c
+    sent = [("file", r["value"]) for r in log]
+    sent += [("keyed", "[|]".join(w.get(f"LogC{i}", {"value": ""})["value"] for i in range(7))) for w in wide.values()]
+    sent += [("table", "[|]".join(r[c] or "" for c in APP)) for r in app]
+    parsed = [(key, fields(line)) for key, text in sent for line in lines(text)]
+    return [(key, {7: "records", 11: "events"}.get(len(f), "quarantine"), f) for key, f in parsed]
+
+
+def delivery_differences(recs, commits):
+    app = [r for r in recs if r["topic"] == "logs.app"]
+    committed = {(t, p): pos for g, t, p, pos, _ in mirrored_positions(recs, commits) if g == "grp-wh-app"}
+    loaded = [r for r in app if r["offset"] < committed.get((r["topic"], r["partition"]), -1)]
+    expected = Counter(r[4:] for r in valid_log_records(list(distinct_records(app).values())))
+    found = Counter(r[4:] for r in valid_log_records(loaded))
+    return [(*f, expected[f], found[f]) for f in expected.keys() | found.keys() if expected[f] != found[f]]

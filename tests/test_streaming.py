@@ -1,4 +1,4 @@
-"""Streaming routes: batch boundaries, restarts, start positions and writer refusals."""
+"""Streaming routes: batch boundaries, restarts, start positions, shared targets and exact counts."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from logferry.sources.catalog import read_table
 from logferry.sources.keyed import KeyedTable
 from logferry.sources.topics import TopicTable, read_topic_stream
 from logferry.streaming import consumers
+from logferry.streaming.routes import run_consumer_routes
 from logferry.streaming.positions import end_offsets, from_positions, saved_positions
 from tests import model
 from tests.conftest import data_root
@@ -71,32 +72,76 @@ def first_rows(recs):
     return [r for r in recs if r["offset"] % 2 == 0]
 
 
-def test_batch_append_refuses_stream_table(spark, tmp_root):
-    folder = f"{tmp_root}/topics-{uuid.uuid4().hex}"
-    spark.read.parquet(f"{data_root()}/sf0.001/topic_records.parquet").write.parquet(folder)
-    db = f"wh_{uuid.uuid4().hex[:8]}"
-    run = f"{tmp_root}/run-{uuid.uuid4().hex}"
-    stream = read_topic_stream(spark, TopicTable(folder), topics=["logs.app"])
-    consumers.topic_to_table(spark, stream, db, "events", f"{run}/ck", database_location=f"{run}/{db}.db")
-    rows = spark.createDataFrame([tuple("abcdefg")], ", ".join(f"{c} string" for c in LOG_RECORD_COLUMNS))
-    with pytest.raises(ValueError, match="stream"):
-        catalog_sink.append_rows(spark, rows, db, "events")
-    other = read_topic_stream(spark, TopicTable(folder), topics=["logs.app"])
-    with pytest.raises(ValueError, match="another stream"):
-        consumers.topic_to_table(spark, other, db, "events", f"{run}/other-ck")
+def test_streams_and_batch_jobs_share_a_table(spark, tmp_root):
+    table, src = _topic_files(spark, tmp_root, 3)
+    db, run = f"wh_{uuid.uuid4().hex[:8]}", f"{tmp_root}/run-{uuid.uuid4().hex}"
+
+    def consume(group, files):
+        stream = read_topic_stream(spark, table, topics=["logs.app"], max_files_per_trigger=files)
+        return consumers.topic_to_table(spark, stream, db, "events", f"{run}/{group}", database_location=f"{run}/{db}.db")
+
+    lines = consume("a", 1).counts["lines"]
+    assert consume("b", 2).counts["lines"] == lines
+    catalog_sink.append_rows(
+        spark, spark.createDataFrame([tuple("abcdefg")], ", ".join(f"{c} string" for c in LOG_RECORD_COLUMNS)), db, "events"
+    )
+    assert not consume("a", 1).counts.get("lines")
+    recs = [r for r in model.rows(f"{data_root()}/sf0.01", "topic_records") if r["topic"] == "logs.app"]
+    same_multiset(read_table(spark, db, "events"), [r[4:] for r in model.null_padded_log_records(recs)] * 2 + [tuple("abcdefg")])
 
 
-def test_stream_refuses_batch_table_and_bad_columns(spark, tmp_root):
+def test_table_made_elsewhere_and_bad_columns_are_refused(spark, tmp_root):
     db = f"wh_{uuid.uuid4().hex[:8]}"
     catalog_sink.ensure_database(spark, db, f"{tmp_root}/{db}.db")
-    catalog_sink.ensure_table(spark, db, "events", LOG_RECORD_COLUMNS)
+    spark.sql(f"CREATE TABLE {db}.events ({', '.join(f'{c} string' for c in LOG_RECORD_COLUMNS)}) USING orc")
     with pytest.raises(ValueError, match="declared"):
         catalog_sink.append_rows(spark, spark.createDataFrame([("a",)], "x string"), db, "events")
     stream = read_topic_stream(spark, TopicTable(f"{data_root()}/sf0.001", "topic_records.parquet"), topics=["logs.app"])
-    with pytest.raises(ValueError, match="batch"):
+    with pytest.raises(ValueError, match="batch folders"):
         consumers.topic_to_table(spark, stream, db, "events", f"{tmp_root}/ck-{uuid.uuid4().hex}")
 
 
+def test_counts_cover_more_batches_than_a_query_remembers(spark, tmp_root):
+    table, src = _topic_files(spark, tmp_root, 7)
+    routes = spark.createDataFrame(
+        [("a", 1, ["logs.app"], "db.t", None, True), ("b", 1, ["logs.app"], "db.t", None, True),
+         ("c", 3, ["logs.app"], None, None, True), ("d", 1, ["logs.app"], "no_table_name", None, True),
+         ("e", 2, ["logs.app"], "/raw", None, True), ("f", 2, ["logs.app"], "/raw", None, True)],
+        "group_id string, mode int, topics array<string>, target string, column_family string, start_earliest boolean",
+    )
+    run, token = f"{tmp_root}/run-{uuid.uuid4().hex}", uuid.uuid4().hex[:8]
+
+    def report():
+        rows = run_consumer_routes(
+            spark, table, routes, f"{run}/keyed", f"{run}/archive", f"{run}/ck", f"{run}/wh",
+            database_name=lambda name: f"{name}_{token}", max_files_per_trigger=1,
+        )
+        return {r["group_id"]: r for r in rows.collect()}
+
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        first, again = report(), report()
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    recs = [r for r in model.rows(f"{data_root()}/sf0.01", "topic_records") if r["topic"] == "logs.app"]
+    lines, payloads = len(model.payload_lines(recs)), sum(r["value"] is not None for r in recs)
+    for group, written in {"a": lines, "b": lines, "c": len(recs), "e": payloads, "f": payloads}.items():
+        assert (first[group]["records"], first[group]["written"], first[group]["error"]) == (len(recs), written, None)
+        assert (again[group]["records"], again[group]["written"]) == (0, 0)
+    assert first["d"]["records"] is None and first["d"]["error"]
+    assert read_table(spark, f"db_{token}", "t").count() == 2 * lines
+
+
+def test_machine_windows_do_not_depend_on_micro_batches(spark, tmp_root):
+    table, _ = _topic_files(spark, tmp_root, 5)
+    run = f"{tmp_root}/run-{uuid.uuid4().hex}"
+    for _ in range(2):
+        stream = read_topic_stream(spark, table, topics=["logs.audit"], max_files_per_trigger=1)
+        consumers.machine_windows(spark, stream, f"{run}/out", f"{run}/ck")
+        want = model.machine_error_windows(model.rows(f"{data_root()}/sf0.01", "topic_records"))
+        same_multiset(consumers.read_machine_windows(spark, f"{run}/out"), want)
+
+
 def test_latest_start_reads_only_new_records(spark, tmp_root):
     folder = f"{tmp_root}/topics-{uuid.uuid4().hex}"
     src = spark.read.parquet(f"{data_root()}/sf0.01/topic_records.parquet").where(F.col("topic") == "logs.web")
