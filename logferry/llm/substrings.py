@@ -3,7 +3,9 @@
 Every window of words has an anchor: the run of ``ANCHOR_WORDS`` words in it with the smallest
 hash.  Equal windows have equal anchors, so passages are dealt out by anchor and only those that
 share one are compared, each shard through an FM-index of its own.  A passage that occurs many
-times is indexed once, at its first place; all its later places are repeats.
+times is indexed once, at its first place; all its later places are repeats.  An anchor that
+is very common would make a shard too large, so its windows are dealt out one by one instead, by
+all their words.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _BLOCK = 1 << 18
 _PLACE = np.uint64((1 << 20) - 1)
 _INDEX_WORDS = 400_000
+COMMON_ANCHOR = 10_000
 
 
 def _powers(of: int) -> np.ndarray:
@@ -87,7 +90,11 @@ def _runs(documents: DataFrame, window: int, only_anchors: bool) -> DataFrame:
 
 
 def _segments(wanted: DataFrame, window: int) -> DataFrame:
-    """The word ids of each wanted run of a document; ``runs`` is NULL where none is wanted."""
+    """The word ids of each wanted run of a document, under the key that deals them out.
+
+    That is the run's anchor, or for a ``common`` one the hash of a window, each window being a
+    segment of its own.  ``runs`` is NULL where none is wanted.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,7 +102,13 @@ def _segments(wanted: DataFrame, window: int) -> DataFrame:
                 if not runs.is_valid:
                     continue
                 ids, runs = word_ids(split_words(text.as_py())), runs.values.flatten()
-                anchor, start, count = (x.to_numpy() for x in runs)
+                anchor, start, count, common = (x.to_numpy(zero_copy_only=False) for x in runs)
+                if common.any():
+                    places = np.concatenate([np.arange(a, a + n) for a, n in zip(start[common].tolist(), count[common].tolist())])
+                    words = [ids[a : a + window].tobytes() for a in places.tolist()]
+                    key = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+                    yield pa.RecordBatch.from_pydict({"anchor": key, "id": np.full(len(key), doc), "start": places.astype(np.int32), "words": pa.array(words, pa.binary())})
+                    anchor, start, count = anchor[~common], start[~common], count[~common]
                 words = [ids[a : a + n + window - 1].tobytes() for a, n in zip(start.tolist(), count.tolist())]
                 yield pa.RecordBatch.from_pydict({"anchor": anchor, "id": np.full(len(start), doc), "start": start, "words": pa.array(words, pa.binary())})
 
@@ -142,24 +155,29 @@ def _repeated_ranges(segments: DataFrame, window: int) -> DataFrame:
     return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "id long, start int, end int")
 
 
-def remove_repeats(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", window: int = 20, with_text: bool = False) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", window: int = 20, with_text: bool = False,
+    common_anchor: int = COMMON_ANCHOR,
+) -> DataFrame:
     """Removes each word inside a run of ``window`` words that also starts at an earlier place: in
     a document with a smaller id, or further up in the same one.
 
     Returns one row per input row: ``id``, ``n_words``, ``n_removed``, ``kept_sha256`` of the
     kept words joined by spaces and, if asked for, that ``text``.  NULL and empty texts have no
-    words.  Rows with a NULL id are neither compared nor changed.
+    words.  Rows with a NULL id are neither compared nor changed.  Windows whose anchor occurs more
+    than ``common_anchor`` times are dealt out singly, which changes the work but not the result.
     """
     if window <= ANCHOR_WORDS:
         raise ValueError(f"a window needs more than {ANCHOR_WORDS} words")
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    shared = _runs(rows, window, only_anchors=True).groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    shared = _runs(rows, window, only_anchors=True).groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    shared = shared.select("anchor", (F.col("n") > common_anchor).alias("common"))
     runs = _runs(rows, window, only_anchors=False).join(shared, "anchor").checkpoint()
-    first = runs.groupBy("anchor", "whole").agg(F.min(F.struct("id", "start")).alias("first"), F.first("windows").alias("windows")).checkpoint()
+    first = runs.groupBy("anchor", "whole").agg(F.min(F.struct("id", "start")).alias("first"), F.first("windows").alias("windows"), F.first("common").alias("common")).checkpoint()
 
     later = runs.join(first.select("anchor", "whole", "first"), ["anchor", "whole"]).where("struct(id, start) <> first")
     later = later.select("id", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
-    wanted = first.select(F.col("first.id").alias("id"), F.struct("anchor", F.col("first.start").alias("start"), "windows").alias("run"))
+    wanted = first.select(F.col("first.id").alias("id"), F.struct("anchor", F.col("first.start").alias("start"), "windows", "common").alias("run"))
     wanted = wanted.groupBy("id").agg(F.collect_list("run").alias("runs"))
     # a left join here as below, so that both use one shuffle of the texts
     ranges = later.union(_repeated_ranges(_segments(rows.join(wanted, "id", "left"), window), window))

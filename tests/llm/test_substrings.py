@@ -42,8 +42,9 @@ def test_matches_definition(spark):
     for seed in (1, 2):
         rows = made_up(seed)
         df = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, start int").repartition(3)
-        got = {tuple(r) for r in substrings.remove_repeats(df).collect()}
-        assert got == plain(rows)
+        for common in (substrings.COMMON_ANCHOR, 6, 0):
+            got = {tuple(r) for r in substrings.remove_repeats(df, common_anchor=common).collect()}
+            assert got == plain(rows)
 
 
 def test_null_ids_and_empty_table(spark):
