@@ -150,7 +150,7 @@ def row_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_row_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Per topic, estimated distinct content row keys of valid lines (about 2% error)."""
+    """Per topic, estimated distinct content row keys of valid lines (about 1% error)."""
     return topic_ops.approx_distinct_row_keys(topic_records(spark, folder))
 
 

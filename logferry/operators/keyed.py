@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from logferry.functions.text import row_key
 from logferry.operators.ordered import value_before
 from logferry.schemas import DEFAULT_FAMILY, KEYED_QUALIFIERS, LOG_RECORD_COLUMNS
 from logferry.sources.keyed import versioned
@@ -184,11 +185,11 @@ def value_changes(cells: DataFrame) -> DataFrame:
 def row_key_collisions(valid_lines: DataFrame) -> DataFrame:
     """Row keys produced by two or more distinct field tuples, with tuple and line counts.
 
-    ``valid_lines`` has ``row_key`` and ``fields``.  Tuples are counted per key first, so a hot
-    key adds one row per distinct tuple, not per line.
+    ``valid_lines`` has ``fields``.  Tuples are counted first, so a hot key adds one row per
+    distinct tuple, not per line.
     """
-    per_tuple = valid_lines.groupBy("row_key", "fields").agg(F.count(F.lit(1)).alias("n"))
-    per_key = per_tuple.groupBy("row_key").agg(
+    per_tuple = valid_lines.groupBy("fields").agg(F.count(F.lit(1)).alias("n"))
+    per_key = per_tuple.groupBy(row_key("fields").alias("row_key")).agg(
         F.count(F.lit(1)).alias("tuples"), F.sum("n").alias("lines")
     )
     return per_key.where(F.col("tuples") >= 2).select(

@@ -383,7 +383,7 @@ def malformed_line_counts(records: DataFrame, arity: int = 7) -> DataFrame:
     return stats.select("topic", "records", "null_payloads", "lines", "valid", (F.col("lines") - F.col("valid")).alias("malformed"))
 
 
-def approx_distinct_row_keys(records: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_row_keys(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per topic, a HyperLogLog++ estimate of distinct content row keys of valid lines."""
     fields = F.transform(_lines_of_value(), lambda l: split_fields(l))
     keys = F.transform(F.filter(fields, lambda f: is_valid_record(f)), lambda f: row_key(f))
