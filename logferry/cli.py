@@ -112,6 +112,8 @@ def _consume(spark: SparkSession, args) -> None:
         max_files_per_trigger=args.max_files, max_offsets_per_trigger=args.max_offsets,
     )
     report.show(report.count(), truncate=False)
+    if report.where("error IS NOT NULL").count():
+        raise SystemExit("some routes failed; see their error above")
 
 
 def _produce(spark: SparkSession, args) -> None:

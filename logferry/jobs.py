@@ -711,7 +711,10 @@ def machine_error_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_consumer_routes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every configured consumer route run once by its mode, with a report per route."""
+    """Every configured consumer route run once by its mode, with a report per route.
+
+    A route that failed has NULL counts.
+    """
     run_dir, token = new_run_dir(spark, "routes"), run_token()
     report = dispatch_routes(
         spark,
