@@ -5,13 +5,15 @@ hash.  Equal windows have equal anchors, so passages are dealt out by anchor and
 share one are compared, each shard through an FM-index of its own.  A passage that occurs many
 times is indexed once, at its first place; all its later places are repeats.  An anchor that
 is very common would make a shard too large, so its windows are dealt out one by one instead, by
-all their words.
+all their words, and a task passes a window on only if it has met no earlier place of it.  However
+many documents share a passage, a shard then gets a few copies of it; all places but the first are
+repeats.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ _BLOCK = 1 << 18
 _PLACE = np.uint64((1 << 20) - 1)
 _INDEX_WORDS = 400_000
 COMMON_ANCHOR = 10_000
+_SEEN_WINDOWS = 200_000
 
 
 def _powers(of: int) -> np.ndarray:
@@ -93,10 +96,27 @@ def _segments(wanted: DataFrame, window: int) -> DataFrame:
     """The word ids of each wanted run of a document, under the key that deals them out.
 
     That is the run's anchor, or for a ``common`` one the hash of a window, each window being a
-    segment of its own.  ``runs`` is NULL where none is wanted.
+    segment of its own.  A common window is left out where the task has met it at an earlier
+    place.  ``runs`` is NULL where none is wanted.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[bytes, tuple[int, int]] = {}
+
+        def segments(key: np.ndarray, doc: int, start: np.ndarray, words: Sequence[bytes], common: bool) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({
+                "anchor": key, "id": np.full(len(key), doc), "start": start, "words": pa.array(words, pa.binary()), "common": np.full(len(key), common),
+            })
+
+        def first_met(doc: int, ids: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, bytes]]:
+            for at in places.tolist():
+                words = ids[at : at + window].tobytes()
+                if (doc, at) <= seen.get(words, (doc, at)):
+                    if len(seen) >= _SEEN_WINDOWS:  # starting afresh only passes on some more
+                        seen.clear()
+                    seen[words] = doc, at
+                    yield at, words
+
         for batch in batches:
             for doc, text, runs in zip(batch.column("id").to_pylist(), batch.column("text"), batch.column("runs")):
                 if not runs.is_valid:
@@ -105,18 +125,22 @@ def _segments(wanted: DataFrame, window: int) -> DataFrame:
                 anchor, start, count, common = (x.to_numpy(zero_copy_only=False) for x in runs)
                 if common.any():
                     places = np.concatenate([np.arange(a, a + n) for a, n in zip(start[common].tolist(), count[common].tolist())])
-                    words = [ids[a : a + window].tobytes() for a in places.tolist()]
-                    key = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
-                    yield pa.RecordBatch.from_pydict({"anchor": key, "id": np.full(len(key), doc), "start": places.astype(np.int32), "words": pa.array(words, pa.binary())})
+                    if met := list(first_met(doc, ids, places)):
+                        places, words = zip(*met)
+                        key = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+                        yield segments(key, doc, np.array(places, np.int32), words, True)
                     anchor, start, count = anchor[~common], start[~common], count[~common]
-                words = [ids[a : a + n + window - 1].tobytes() for a, n in zip(start.tolist(), count.tolist())]
-                yield pa.RecordBatch.from_pydict({"anchor": anchor, "id": np.full(len(start), doc), "start": start, "words": pa.array(words, pa.binary())})
+                yield segments(anchor, doc, start, [ids[a : a + n + window - 1].tobytes() for a, n in zip(start.tolist(), count.tolist())], False)
 
-    return wanted.select("id", "text", "runs").mapInArrow(run, "anchor long, id long, start int, words binary")
+    return wanted.select("id", "text", "runs").mapInArrow(run, "anchor long, id long, start int, words binary, common boolean")
 
 
 def _repeated_ranges(segments: DataFrame, window: int) -> DataFrame:
-    """Word ranges ``id, start, end`` of segments that an earlier place in their shard covers."""
+    """Word ranges ``id, start, end, first`` of segments that an earlier place in their shard covers,
+    and with ``first`` set the windows of common anchors that stand nowhere before."""
+
+    def ranges(ids: np.ndarray, start: np.ndarray, end: np.ndarray, first: bool) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"id": ids, "start": start.astype(np.int32), "end": end.astype(np.int32), "first": np.full(len(ids), first)})
 
     def search(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(parts)
@@ -124,15 +148,19 @@ def _repeated_ranges(segments: DataFrame, window: int) -> DataFrame:
         ids, starts = table["id"].to_numpy(), table["start"].to_numpy().astype(np.int64)
         lengths = np.array([len(w) // 8 for w in table["words"].to_pylist()], np.int64)
         index = FMIndex(words, lengths, window)
-        at = np.flatnonzero(repeats(index, ids, starts))
+        common = table["common"].to_numpy()
+        repeated = repeats(index, ids, starts)
+        single = np.flatnonzero(common & ~repeated[index.starts])
+        if len(single):
+            yield ranges(ids[single], starts[single], starts[single] + window, True)
+        at = np.flatnonzero(repeated)
+        segment = np.searchsorted(index.starts, at, side="right") - 1
+        at, segment = at[~common[segment]], segment[~common[segment]]
         if len(at):
-            segment = np.searchsorted(index.starts, at, side="right") - 1
             begin = starts[segment] + at - index.starts[segment]
             first = np.concatenate(([True], (np.diff(at) != 1) | (np.diff(segment) != 0)))
             last = np.append(first[1:], True)
-            yield pa.RecordBatch.from_pydict({
-                "id": ids[segment[first]], "start": begin[first].astype(np.int32), "end": (begin[last] + window).astype(np.int32),
-            })
+            yield ranges(ids[segment[first]], begin[first], begin[last] + window, False)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -152,7 +180,7 @@ def _repeated_ranges(segments: DataFrame, window: int) -> DataFrame:
         if size:
             yield from search(held)
 
-    return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "id long, start int, end int")
+    return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "id long, start int, end int, first boolean")
 
 
 def remove_repeats(
@@ -176,12 +204,19 @@ def remove_repeats(
     first = runs.groupBy("anchor", "whole").agg(F.min(F.struct("id", "start")).alias("first"), F.first("windows").alias("windows"), F.first("common").alias("common")).checkpoint()
 
     later = runs.join(first.select("anchor", "whole", "first"), ["anchor", "whole"]).where("struct(id, start) <> first")
-    later = later.select("id", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
+    # the windows of common anchors count as repeats too, until their first places are taken out
+    common = first.where("common").select("first.id", "first.start", "windows")
+    later = later.select("id", "start", "windows").union(common)
+    later = later.select("id", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"), F.lit(False).alias("first"))
     wanted = first.select(F.col("first.id").alias("id"), F.struct("anchor", F.col("first.start").alias("start"), "windows", "common").alias("run"))
     wanted = wanted.groupBy("id").agg(F.collect_list("run").alias("runs"))
     # a left join here as below, so that both use one shuffle of the texts
     ranges = later.union(_repeated_ranges(_segments(rows.join(wanted, "id", "left"), window), window))
-    ranges = ranges.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    ranges = ranges.groupBy("id").agg(F.collect_list(F.struct("start", "end", "first")).alias("ranges"))
+
+    def covered(start: np.ndarray, end: np.ndarray, total: int) -> np.ndarray:
+        depth = np.bincount(start, minlength=total + 1) - np.bincount(end, minlength=total + 1)
+        return np.cumsum(depth)[:total] > 0
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,9 +225,11 @@ def remove_repeats(
                 words = split_words(text.as_py())
                 total = len(words)
                 if ranges.is_valid:
-                    start, end = (x.to_numpy() for x in ranges.values.flatten())
-                    depth = np.bincount(start, minlength=total + 1) - np.bincount(end, minlength=total + 1)
-                    words = [words[i] for i in np.flatnonzero(np.cumsum(depth)[:total] == 0).tolist()]
+                    start, end, first = (x.to_numpy(zero_copy_only=False) for x in ranges.values.flatten())
+                    repeated = covered(start[~first], end[~first] - window + 1, total)
+                    repeated[start[first]] = False
+                    at = np.flatnonzero(repeated)
+                    words = [words[i] for i in np.flatnonzero(~covered(at, at + window, total)).tolist()]
                 kept = b" ".join(words)
                 out.append((total, total - len(words), hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "surrogatepass") if with_text else ""))
             total, removed, digest, kept = zip(*out) if out else [[]] * 4

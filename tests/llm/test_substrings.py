@@ -47,6 +47,15 @@ def test_matches_definition(spark):
             assert got == plain(rows)
 
 
+def test_shards_get_few_copies_of_a_common_passage(spark, monkeypatch):
+    passage, dealt, search = " ".join(f"p{k}" for k in range(60)), [], substrings._repeated_ranges
+    rows = [(i, " ".join([*(f"a{i}_{k}" for k in range(25)), passage, *(f"b{i}_{k}" for k in range(25))])) for i in range(300)]
+    monkeypatch.setattr(substrings, "_repeated_ranges", lambda segments, window: dealt.append(segments) or search(segments, window))
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {tuple(r) for r in substrings.remove_repeats(df, common_anchor=0).collect()} == plain(rows)
+    assert dealt[0].groupBy("anchor").count().agg({"count": "max"}).first()[0] < 30  # a few from each task
+
+
 def test_null_ids_and_empty_table(spark):
     text = " ".join(map(str, range(40)))
     df = spark.createDataFrame([(None, text), (1, text), (2, text)], "doc_id long, text string")
