@@ -3,7 +3,8 @@
 A BPE vocabulary encodes each word on its own, so the ids of a word are computed once and
 reused.  Texts are cut only where the tokenizer itself always cuts: around a run of Latin
 letters that ends before white space or plain punctuation.  Whatever has another form goes
-through the tokenizer as it is.
+through the tokenizer as it is, and so does a text that holds an added token of the vocabulary,
+such as ``<|endoftext|>``, which is one id wherever it stands.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ class CachedEncoder:
 
     def __init__(self, path: str, cache_size: int = 700_000):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._model = self._tokenizer.model
         self._folds = self._tokenizer.normalizer is not None  # lower case, white space dropped
         self._cache: dict[str, bytes] = {}
@@ -67,7 +68,7 @@ class CachedEncoder:
     def ids(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if _OTHER_SPACE.search(text):
+        if _OTHER_SPACE.search(text) or any(token in text for token in self._added):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return b"".join(self._known(_PIECE.findall(block)) for block in _blocks(text))
 

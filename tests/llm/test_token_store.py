@@ -11,7 +11,7 @@ from logferry.llm.wavelet import WaveletMatrix
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 ODD = [
     "it's we'll DON'T x's", "a\tb  c\n\n d", "", "  lead", "tail  ", "a.b,c! ...!!", "É́ é á b", "x y", "ß İ ſ K", "日本語 text",
-    "a\x1cb c", "10 200,3 abc1", " \n a\n\nb", "e .́ x", "foo<|endoftext|> bar <|endoftext|>", "word " * 300_000, "x" * 3000,
+    "a\x1cb c", "10 200,3 abc1", " \n a\n\nb", "e .́ x", "foo<|endoftext|> bar <|endoftext|>", "a <|startoftext|> b", "a <|ENDOFTEXT|> b", "word " * 300_000, "x" * 3000,
 ]
 
 
@@ -19,7 +19,6 @@ ODD = [
 def test_cached_encoder_gives_the_tokenizer_ids(name):
     own = CachedEncoder(os.path.join(FOLDER, name), cache_size=5)
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, name))
-    tokenizer.encode_special_tokens = True
     for text in ODD:
         assert own.ids(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
@@ -44,7 +43,6 @@ def test_store_round_trip(spark, tmp_root):
     store = f"{tmp_root}/tokens"
     token_store.write_tokens(df, store, path, shard_tokens=500)
     tokenizer, start = Tokenizer.from_file(path), 0
-    tokenizer.encode_special_tokens = True
     found = {r.id: r for r in token_store.read_tokens(spark, store).collect()}
     hello, where = tokenizer.encode(" hello").ids[0], set()
     for i in sorted(texts):
