@@ -1,19 +1,22 @@
 """Reply-ordered conversations from messages that quote each other.
 
 Quote marks at the start of a line give its level.  Consecutive lines of one level form a
-passage; what a message quotes at level one was written by the message that it answers.  The
-hash of each normalised passage therefore leads to the original message, and with it to the
-whole conversation.  All steps are DataFrame expressions.
+passage; what a message quotes at level one was written by the message that it answers.  Replies
+trim quotes, wrap them anew and answer between the lines, so hashes of single sentences and lines
+lead to the original message, and with it to the whole conversation.  All steps are DataFrame
+expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _MARKS = r"^[ \t>]*>[ \t]?"
 # A line that only introduces a quotation, such as "On 3 May, A wrote:".
 _INTRODUCTION = r"(?i)^[ \t]*(?:on\b.*\bwrote|.*\b(?:schrieb|a écrit|escribió)\b.*)[ \t]*:[ \t]*$"
+_SENTENCE_END = r"[.!?]+\s+|[。！？]+"
+_TELLING_CHARS = 16
 
 
 def quote_levels(text: Column) -> Column:
@@ -31,25 +34,71 @@ def quote_levels(text: Column) -> Column:
 
 
 def passage_rows(messages: DataFrame) -> DataFrame:
-    """``group, sent, id, first, level, text`` of every passage of ``messages``; ``first`` is its
-    place among the lines.  Runs are found by comparing neighbours, in one pass over a message."""
+    """``group, sent, id, first, level, text, next_level, next_text`` of every passage of
+    ``messages``; ``first`` is its place among the lines, and ``next`` the passage after it.  Runs
+    are found by comparing neighbours, in one pass over a message."""
     rows = messages.select("group", "sent", "id", quote_levels(F.col("text")).alias("lines"))
     starts = F.filter(F.transform("lines", lambda x, i: F.when(
         (i == 0) | (F.get(F.col("lines"), i - 1)["level"] != x["level"]), i
     )), lambda i: i.isNotNull())
     rows = rows.select("*", starts.alias("starts"))
     rows = rows.select("group", "sent", "id", "lines", "starts", F.posexplode("starts").alias("nth", "first"))
-    end = F.coalesce(F.get("starts", F.col("nth") + 1), F.size("lines"))
-    part = F.slice("lines", F.col("first") + 1, end - F.col("first"))
+    after = F.get("starts", F.col("nth") + 1)
+
+    def text(start: Column, end: Column) -> Column:
+        part = F.slice("lines", start + 1, F.coalesce(end, F.size("lines")) - start)
+        return F.array_join(F.transform(part, lambda x: x["line"]), "\n")
+
     return rows.select(
-        "group", "sent", "id", "first", F.get("lines", "first")["level"].alias("level"),
-        F.array_join(F.transform(part, lambda x: x["line"]), "\n").alias("text"),
+        "group", "sent", "id", "first", F.get("lines", "first")["level"].alias("level"), text(F.col("first"), after).alias("text"),
+        F.get("lines", after)["level"].alias("next_level"), text(after, F.get("starts", F.col("nth") + 2)).alias("next_text"),
     )
 
 
-def passage_key(text: Column) -> Column:
-    """Hash of a passage in lower case without anything but letters and digits."""
-    return F.xxhash64(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+def plain_words(text: Column) -> Column:
+    """The text in lower case without anything but letters and digits."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+
+
+def unit_rows(messages: DataFrame) -> DataFrame:
+    """``group, sent, id, level, key, context`` of all that can be recognised in ``messages``.
+
+    That is each whole passage, its sentences and the parts of its lines.  Of a quoted passage,
+    short parts such as a greeting or a name only count if it has no longer ones.  With
+    ``context`` set, the key is that of a passage together with the one that it answers.
+    """
+    passages = passage_rows(messages).withColumn("words", plain_words(F.col("text")))
+    parts = F.concat(F.split(F.translate("text", "\n", " "), _SENTENCE_END), F.split("text", rf"{_SENTENCE_END}|\n"))
+    parts = passages.select("*", F.array_distinct(F.transform(parts, plain_words)).alias("parts"))
+    long = F.filter("parts", lambda x: F.length(x) >= _TELLING_CHARS)
+    parts = parts.select("*", F.when(F.col("level") > 0, long).alias("long"))
+    parts = parts.select("*", F.when(F.size("long") > 0, F.col("long")).otherwise(F.col("parts")).alias("chosen"))
+    units = parts.select("group", "sent", "id", "level", F.explode(F.array_union("chosen", F.array("words"))).alias("unit")).where("unit <> ''")
+    units = units.select("group", "sent", "id", "level", F.xxhash64("unit").alias("key"), F.lit(False).alias("context"))
+    answer = F.col("level") < F.col("next_level")
+    words, other = F.col("words"), plain_words(F.col("next_text"))
+    pairs = passages.where("abs(level - next_level) = 1").select(
+        "group", "sent", "id", F.least("level", "next_level").alias("level"),
+        F.when(answer, F.xxhash64(words, other)).otherwise(F.xxhash64(other, words)).alias("key"), F.lit(True).alias("context"),
+    )
+    return units.union(pairs)
+
+
+def latest_writers(units: DataFrame) -> DataFrame:
+    """Every quoted unit with its ``original``: the latest earlier message that wrote it.
+
+    ``span`` numbers stretches of time.  Each is searched on its own, starting with the last
+    writer before it, so that a text which very many messages hold is spread over many tasks.
+    """
+    writer = F.when(F.col("level") == 0, F.struct("sent", "id"))
+    spans = units.groupBy("group", "key", "context", "span").agg(F.max(writer).alias("last"))
+    before = Window.partitionBy("group", "key", "context").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = spans.select("group", "key", "context", "span", F.max("last").over(before).alias("last")).where("last is not null")
+    carried = carried.select("group", "last.sent", "last.id", F.lit(0).alias("level"), "key", "context", "span")
+    # a message's quotes come before its own words, which it cannot quote
+    earlier = Window.partitionBy("group", "key", "context", "span").orderBy("sent", "id", F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
+    found = units.unionByName(carried).withColumn("original", F.last(writer, ignorenulls=True).over(earlier))
+    return found.where("level > 0 and original is not null")
 
 
 def reply_conversations(
@@ -61,8 +110,9 @@ def reply_conversations(
     message), ``depth`` (replies above it), ``sent`` and ``text``.  Ordered by conversation,
     depth, sent and id, every message follows the one that it answers.
 
-    A message answers the earlier message that wrote the passage it quotes at the lowest level;
-    if several did, the latest of them, and for texts sent more than once the first sender.
+    A message answers the earlier message that wrote most of what it quotes at the lowest level;
+    if several did, the latest of them.  Of a text sent more than once, the latest earlier sender
+    counts, or the one who sent it in answer to the same words, if these are quoted too.
     ``group_col`` restricts originals to the same group (a mailing list or mailbox).  Messages
     with a NULL id or order are left out, rows that share an id are one message, and quotes of unknown
     messages link to nothing.
@@ -71,17 +121,20 @@ def reply_conversations(
     rows = messages.select(
         F.coalesce(group, F.lit("")).alias("group"), F.col(order_col).alias("sent"), F.col(id_col).alias("id"), F.col(text_col).alias("text")
     ).where("id is not null and sent is not null")
-    parts = passage_rows(rows).select("group", "sent", "id", "level", passage_key(F.col("text")).alias("key")).checkpoint()
+    units = unit_rows(rows).distinct()
+    spans = max(1, int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    units = units.repartitionByRange(spans, "sent").withColumn("span", F.spark_partition_id()).checkpoint()
 
-    written = parts.where("level = 0").groupBy("group", "key").agg(F.min(F.struct("sent", "id")).alias("original"))
-    quoted = parts.where("level > 0").groupBy("group", "key", "sent", "id").agg(F.min("level").alias("level"))
-    links = quoted.join(written, ["group", "key"]).where("struct(sent, id) > original")
-    nearest = links.groupBy("id").agg(F.min("level").alias("level"))
-    parents = links.join(nearest, ["id", "level"]).groupBy("id").agg(F.max("original")["id"].alias("parent"))
+    links = latest_writers(units).groupBy("id", "key", "context").agg(F.min(F.struct("level", "original")).alias("link"))
+    votes = links.groupBy("id", "link.level", "link.original").agg(F.count_if("context").alias("contexts"), F.count("*").alias("n"))
+    best = F.max(F.struct(-F.col("level"), "contexts", "n", "original"))["original"]
+    parents = votes.groupBy("id").agg(best.alias("original"))
 
     unquoted = F.filter(quote_levels(F.col("text")), lambda x: x["level"] == 0)
     own = rows.select("id", F.array_join(F.transform(unquoted, lambda x: x["line"]), "\n").alias("text")).groupBy("id").agg(F.max("text").alias("text"))
-    threads = _threads(rows.groupBy("id").agg(F.min("sent").alias("sent")).join(parents, "id", "left"))
+    # of rows that share an id the first one counts, so that every parent is earlier
+    known = rows.groupBy("id").agg(F.min("sent").alias("sent")).join(parents, "id", "left")
+    threads = _threads(known.select("id", "sent", F.when(F.col("original") < F.struct("sent", "id"), F.col("original.id")).alias("parent")))
     return threads.join(own, "id", "left").select("id", "parent", "conversation", "depth", "sent", F.coalesce("text", F.lit("")).alias("text"))
 
 
