@@ -92,3 +92,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 20 or more words that stand somewhere before."""
     return substrings.remove_repeats(table(spark, folder, "documents"), window=20).withColumnRenamed("id", "doc_id")
+
+
+def run_digests(collapsed: DataFrame) -> DataFrame:
+    """Per document, from ``periodic.collapse_runs``: how many runs it has, the longest one, and
+    checksums of all its runs and of the text that stays."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    found = collapsed.select("id", F.size("runs").cast("long").alias("n_runs"), longest.alias("best"), F.array_join(lines, "").alias("lines"), "text")
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_runs",
+        (-F.col("best.start")).alias("start"),
+        F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
