@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logferry.llm import decontaminate, licenses, lines, neighbours, packing, quality, simhash, substrings, token_store
+from logferry.llm import decontaminate, licenses, lines, neighbours, packing, quality, ranking, simhash, substrings, token_store
 from logferry.workspace import new_run_dir, shared_root
 
 
@@ -89,6 +89,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    found = ranking.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=10)
+    return found.withColumnsRenamed({"item": "item_id", "id": "doc_id"})
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 20 or more words that stand somewhere before."""
     return substrings.remove_repeats(table(spark, folder, "documents"), window=20).withColumnRenamed("id", "doc_id")
