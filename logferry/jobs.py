@@ -11,6 +11,7 @@ create get a run suffix so that repeated runs in one session never mix.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from logferry.plans.publishing import fan_in_messages, keyed_messages, publish_m
 from logferry.schemas import APP_LOG_COLUMNS, DEFAULT_FAMILY, LOG_RECORD_COLUMNS, VERSION_TYPE
 from logferry.sinks import catalog as catalog_sink
 from logferry.sinks.keyed import compact_into, ensure_keyed_table, upsert_records
-from logferry.sinks.topics import TopicSettings, messages, settings_for
+from logferry.sinks.topics import TopicSettings, messages, publish, settings_for, write_in_parts
 from logferry.sources.catalog import read_table, table_identifier
 from logferry.sources.keyed import KeyedTable, read_cells
 from logferry.sources.files import is_folder
@@ -491,6 +492,23 @@ def publish_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("topic", "key", "value", "partition", "offset")
 
 
+def concurrent_publishers(spark: SparkSession, folder: str, topic: str = "merged") -> DataFrame:
+    """One producer per topic, all publishing their records to one new topic at the same time.
+
+    If a producer fails, the others finish before its error is raised.
+    """
+    records, target = topic_records(spark, folder), TopicTable(f"{new_run_dir(spark, 'topics')}/topics")
+    sources = [r["topic"] for r in records.select("topic").distinct().collect()]
+
+    def produce(source: str) -> None:
+        own = records.where(F.col("topic") == source).select(F.lit(topic).alias("topic"), "key", "value")
+        publish(spark, own, target, TopicSettings(topic, partitions=8))
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(produce, sources))
+    return read_topic_records(spark, target, topics=[topic]).select("key", "value", "partition", "offset")
+
+
 def keyed_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Every keyed row published to ``logs.replay`` as a JSON message under ``keyed-export``."""
     msgs = keyed_messages(_cells(spark, folder), REPLAY_TOPIC, "keyed-export")
@@ -621,11 +639,16 @@ def topic_to_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("topic string, payload string").parquet(manifest).select("topic", "payload")
 
 
+#: Files that a micro-batch of printed records takes in; each holds at most 10,000 records.
+PRINTED_FILES = 4
+
+
 def topic_to_console(spark: SparkSession, folder: str) -> DataFrame:
-    """Trace lines of ``logs.replay`` printed per micro-batch; the lines printed."""
+    """Trace lines of ``logs.replay`` printed per micro-batch of bounded size; the lines printed."""
     run_dir = new_run_dir(spark, "topic-to-console")
-    transcript = f"{run_dir}/transcript"
-    consumers.topic_to_console(spark, _stream(spark, folder, [REPLAY_TOPIC]), f"{run_dir}/checkpoint", transcript=transcript)
+    source, transcript = write_in_parts(topic_records(spark, folder, [REPLAY_TOPIC]), f"{run_dir}/records"), f"{run_dir}/transcript"
+    stream = read_topic_stream(spark, source, topics=[REPLAY_TOPIC], max_files_per_trigger=PRINTED_FILES)
+    consumers.topic_to_console(spark, stream, f"{run_dir}/checkpoint", transcript=transcript)
     return spark.read.schema("line string").parquet(transcript).select("line")
 
 
@@ -713,20 +736,30 @@ def machine_error_windows(spark: SparkSession, folder: str) -> DataFrame:
 def run_consumer_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Every configured consumer route run once by its mode, with a report per route.
 
-    A route that failed has NULL counts.
+    A route that failed has NULL counts.  Printing routes read a copy of their topics in small
+    files, a few at a time, as the console sink holds a micro-batch in the driver.
     """
     run_dir, token = new_run_dir(spark, "routes"), run_token()
-    report = dispatch_routes(
-        spark,
-        topic_source(spark, folder),
-        table(spark, folder, "consumer_routes"),
-        keyed_root=f"{run_dir}/keyed",
-        archive_root=f"{run_dir}/archive",
-        checkpoint_root=f"{run_dir}/checkpoints",
-        database_root=f"{run_dir}/warehouse",
-        database_name=lambda name: f"{name}_{token}",
-    )
-    return report.drop("error")
+    routes = table(spark, folder, "consumer_routes")
+    printing = F.col("mode").eqNullSafe(3)
+
+    def dispatch(source: TopicTable, chosen: DataFrame, max_files: int | None) -> DataFrame:
+        return dispatch_routes(
+            spark,
+            source,
+            chosen,
+            keyed_root=f"{run_dir}/keyed",
+            archive_root=f"{run_dir}/archive",
+            checkpoint_root=f"{run_dir}/checkpoints",
+            database_root=f"{run_dir}/warehouse",
+            database_name=lambda name: f"{name}_{token}",
+            max_files_per_trigger=max_files,
+        ).drop("error")
+
+    topics = routes.where(printing).select(F.explode("topics").alias("topic")).distinct()
+    printed = topic_records(spark, folder).join(F.broadcast(topics), "topic", "left_semi")
+    report = dispatch(topic_source(spark, folder), routes.where(~printing), None)
+    return report.union(dispatch(write_in_parts(printed, f"{run_dir}/printed"), routes.where(printing), PRINTED_FILES))
 
 
 # ---------------------------------------------------------------------------------------

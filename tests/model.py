@@ -683,3 +683,22 @@ def delivery_differences(recs, commits):
     expected = Counter(r[4:] for r in valid_log_records(list(distinct_records(app).values())))
     found = Counter(r[4:] for r in valid_log_records(loaded))
     return [(*f, expected[f], found[f]) for f in expected.keys() | found.keys() if expected[f] != found[f]]
+
+
+def consume_and_commit(routes, commits, recs):
+    """Per group and present partition: distinct records from its position on, and where it stands then."""
+    latest, offsets = {}, {}
+    for c in commits:
+        key = (c["group_id"], c["topic"], c["partition"])
+        latest[key] = max(latest.get(key, (micros(c["commit_ts"]), c["committed_offset"])), (micros(c["commit_ts"]), c["committed_offset"]))
+    for r in recs:
+        offsets.setdefault((r["topic"], r["partition"]), set()).add(r["offset"])
+    out = []
+    for g in (r for r in routes if r["mode"] in (0, 1, 2, 3)):
+        for (topic, part), there in offsets.items():
+            if topic in g["topics"]:
+                fresh = min(there) if g["start_earliest"] else max(there) + 1
+                start = latest.get((g["group_id"], topic, part), (0, fresh))[1]
+                read = [o for o in there if o >= start]
+                out.append((g["group_id"], topic, part, len(read), max(read) + 1 if read else start))
+    return out

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logferry.operators import topics as ops
 from logferry.schemas import TOPIC_RECORD_SCHEMA
 from logferry.sinks.topics import TopicSettings, messages, publish
-from logferry.sources.topics import KafkaEndpoint, TopicTable, read_topic_records
+from logferry.sources.topics import KafkaEndpoint, TopicTable, read_topic_records, read_topic_stream
 from tests import model
 from tests.helpers import same_multiset
 
@@ -145,3 +145,37 @@ def test_commit_rewinds_across_time_buckets(spark, width):
     commits = [dict(zip(["group_id", "topic", "partition", "committed_offset", "commit_ts"], r)) for r in rows]
     same_multiset(ops.commit_rewinds(df, width_us=width), model.commit_rewinds(commits))
     assert len(model.commit_rewinds(commits)) == 2
+
+
+def test_publishers_at_the_same_time_share_no_offset(spark, tmp_root):
+    from concurrent.futures import ThreadPoolExecutor
+
+    target, settings = TopicTable(f"{tmp_root}/topic-{uuid.uuid4().hex}"), TopicSettings("a b/c", 3)
+
+    def produce(name):
+        broken = F.when(F.lit(name == "bad"), F.raise_error(F.lit("no connection"))).otherwise(F.concat(F.lit(name), F.col("id")))
+        publish(spark, messages(spark.range(300), settings.topic, value=broken, key=F.col("id").cast("string")), target, settings)
+
+    with ThreadPoolExecutor(4) as pool:
+        runs = {name: pool.submit(produce, name) for name in ("x", "bad", "y", "z")}
+    assert "no connection" in str(runs["bad"].exception()) and not any(runs[n].exception() for n in "xyz")
+    produce("later")
+    out = read_topic_records(spark, target, topics=[settings.topic]).collect()
+    assert sorted(bytes(r["value"]).decode() for r in out) == sorted(f"{n}{i}" for n in ("x", "y", "z", "later") for i in range(300))
+    assert len({(r["partition"], r["offset"]) for r in out}) == len(out)
+    assert len({(bytes(r["key"]), r["partition"]) for r in out}) == 300
+    stream = read_topic_stream(spark, target, topics=[settings.topic]).writeStream.format("memory").queryName("published")
+    stream.trigger(availableNow=True).start().awaitTermination()
+    assert spark.table("published").where(F.col("topic") == settings.topic).count() == len(out)
+
+
+def test_a_marker_has_one_holder(spark, tmp_root):
+    from logferry.sinks.markers import held_marker
+
+    path = f"{tmp_root}/{uuid.uuid4().hex}/marker"
+    with held_marker(spark, path):
+        with pytest.raises(TimeoutError, match="still held"):
+            with held_marker(spark, path, wait_seconds=0.3):
+                pass
+    with held_marker(spark, path, wait_seconds=0):
+        pass
