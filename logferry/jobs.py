@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from logferry.functions.render import keyed_row_json, keyed_row_summary
 from logferry.functions.text import decode_utf8, split_fields, utc_hour
 from logferry.operators import keyed as keyed_ops
-from logferry.operators import parse
+from logferry.operators import log_reports, parse
 from logferry.operators import topics as topic_ops
 from logferry.operators import warehouse as warehouse_ops
-from logferry.plans.publishing import fan_in_messages, keyed_messages, publish_messages, store_line_messages, table_messages
+from logferry.plans.publishing import fan_in_messages, keyed_messages, publish_messages, table_messages
 from logferry.schemas import APP_LOG_COLUMNS, DEFAULT_FAMILY, LOG_RECORD_COLUMNS, VERSION_TYPE
 from logferry.sinks import catalog as catalog_sink
 from logferry.sinks.keyed import compact_into, ensure_keyed_table, upsert_records
@@ -30,9 +30,10 @@ from logferry.sinks.topics import TopicSettings, messages, publish, settings_for
 from logferry.sources.catalog import read_table, table_identifier
 from logferry.sources.keyed import KeyedTable, read_cells
 from logferry.sources.files import is_folder
-from logferry.sources.topics import TopicTable, decode_records, read_topic_records, read_topic_stream
-from logferry.streaming import consumers
+from logferry.sources.topics import KafkaEndpoint, TopicTable, decode_records, read_topic_records, read_topic_stream
+from logferry.streaming import activity, consumers
 from logferry.streaming.groups import resume_groups, start_positions_report, subscribed_records
+from logferry.streaming.relay import relay_stores
 from logferry.streaming.routes import run_consumer_routes as dispatch_routes
 from logferry.workspace import new_run_dir, run_token, shared_root
 
@@ -453,6 +454,39 @@ def app_logs_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return load_warehouse_table(spark, table(spark, folder, "app_logs"), f" {database} ", " app_logs_store ", APP_LOG_COLUMNS, location)
 
 
+def log_message_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse's log messages reduced to templates, with how many rows have each."""
+    return log_reports.message_templates(_app_logs(spark, folder), "LogMessage")
+
+
+def log_report_with_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Log lines by day, machine and level, with subtotals up to the grand total."""
+    return log_reports.level_report(_app_logs(spark, folder))
+
+
+def outage_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What each machine logged in the four hours from the start of an outage.
+
+    The remote table stands in for an outage list: ``c1`` names the machine, ``updated_at`` the start.
+    """
+    outages = table(spark, folder, "remote_rows").where("c1 is not null and updated_at is not null")
+    outages = outages.select("row_id", F.col("c1").alias("machine"), F.col("updated_at").alias("start"))
+    outages = outages.withColumn("end", F.col("start") + F.expr("interval 4 hours"))
+    return log_reports.lines_within(_app_logs(spark, folder), outages, "row_id")
+
+
+def active_users_over_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct users per hour, day and week up to it, from stored hourly summaries."""
+    summaries = f"{new_run_dir(spark, 'active-users')}/hours"
+    log_reports.hourly_users(_app_logs(spark, folder)).write.parquet(summaries)
+    return log_reports.users_over_hours(spark.read.parquet(summaries), {"users_hour": 1, "users_day": 24, "users_week": 168})
+
+
+def operation_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of two and three operations, and how many users performed them in that order."""
+    return log_reports.operation_sequences(_app_logs(spark, folder))
+
+
 def warehouse_rewrite_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """``app_logs`` written anew as a table partitioned by day, without repeated and all-NULL rows.
 
@@ -687,8 +721,11 @@ def subscribe_topic_list(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def consumers_to_shared_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Two consumer groups that append to one warehouse table at the same time; the table."""
+def consumers_to_shared_table(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """Two consumer groups that append to one warehouse table at the same time; the table.
+
+    ``max_files_per_batch`` limits what each group takes in at a time.
+    """
     run_dir, db = new_run_dir(spark, "shared-table"), run_database("ops_logs")
     groups = [("grp-a", ["logs.app", "logs.web"]), ("grp-b", ["logs.app", "logs.batch"])]
     routes = spark.createDataFrame(
@@ -696,7 +733,8 @@ def consumers_to_shared_table(spark: SparkSession, folder: str) -> DataFrame:
         "group_id string, mode int, topics array<string>, target string, column_family string, start_earliest boolean",
     )
     report = dispatch_routes(
-        spark, topic_source(spark, folder), routes, f"{run_dir}/keyed", f"{run_dir}/archive", f"{run_dir}/checkpoints", f"{run_dir}/warehouse"
+        spark, topic_source(spark, folder), routes, f"{run_dir}/keyed", f"{run_dir}/archive", f"{run_dir}/checkpoints", f"{run_dir}/warehouse",
+        max_files_per_trigger=max_files_per_batch,
     )
     failed = report.where("error IS NOT NULL").collect()
     if failed:
@@ -705,25 +743,18 @@ def consumers_to_shared_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relay_stores_through_topic(
-    spark: SparkSession, folder: str, topic: str = "relay", keys: tuple[str, str, str] = ("file", "keyed", "table")
+    spark: SparkSession, folder: str, topic: str = "relay", keys: tuple[str, str, str] = ("file", "keyed", "table"),
+    endpoint: TopicTable | KafkaEndpoint | None = None,
 ) -> DataFrame:
     """Log lines, keyed rows and warehouse rows sent through one topic into the table of their layout.
 
-    Seven-field lines land in a log record table, eleven-field lines in the declared warehouse
-    layout, others in quarantine.  Returns every line of the topic with its message key, target
-    and fields.
+    Without an ``endpoint`` the topic is a new topic table.
     """
-    run_dir, db = new_run_dir(spark, "relay"), run_database("ops_logs")
-    target = TopicTable(f"{run_dir}/topics")
-    msgs = store_line_messages(_log_lines(spark, folder), _cells(spark, folder), _app_logs(spark, folder), topic, keys)
-    publish_messages(spark, msgs, target, TopicSettings(topic, partitions=8))
-    tables = [(db, "records", LOG_RECORD_COLUMNS), (db, "events", APP_LOG_COLUMNS)]
-    consumers.topic_to_layouts(
-        spark, read_topic_stream(spark, target, topics=[topic]), tables, f"{run_dir}/quarantine", f"{run_dir}/checkpoint", f"{run_dir}/{db}.db"
+    run_dir = new_run_dir(spark, "relay")
+    return relay_stores(
+        spark, _log_lines(spark, folder), _cells(spark, folder), _app_logs(spark, folder),
+        endpoint or TopicTable(f"{run_dir}/topics"), TopicSettings(topic, partitions=8), keys, run_database("ops_logs"), run_dir,
     )
-    lines = parse.with_fields(parse.payload_line_rows(read_topic_records(spark, target, topics=[topic]), keep=["key"]))
-    place = F.when(F.col("n_fields") == 7, "records").when(F.col("n_fields") == 11, "events").otherwise("quarantine")
-    return lines.select(decode_utf8("key").alias("source"), place.alias("target"), "fields")
 
 
 def machine_error_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -733,6 +764,30 @@ def machine_error_windows(spark: SparkSession, folder: str) -> DataFrame:
     return consumers.read_machine_windows(spark, f"{run_dir}/windows")
 
 
+def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's sessions over the application and web logs, which end after 30 minutes without a line."""
+    run_dir, gap = new_run_dir(spark, "sessions"), 30 * 60
+    activity.store_activity(spark, _stream(spark, folder, LOG_TOPICS), f"{run_dir}/activity", f"{run_dir}/checkpoint", who_field=4, gap_seconds=gap)
+    sessions = activity.read_sessions(spark, f"{run_dir}/activity", gap).where("who <> ''")
+    return sessions.withColumnsRenamed({"who": "user", "first": "session_start", "last": "session_end"})
+
+
+def silent_machines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every time that a machine logged nothing to the audit topic for more than an hour."""
+    run_dir, gap, machine = new_run_dir(spark, "silences"), 60 * 60, APP_LOG_COLUMNS.index("LogMachineName")
+    activity.store_activity(
+        spark, _stream(spark, folder, ["logs.audit"]), f"{run_dir}/activity", f"{run_dir}/checkpoint", machine, gap, arity=len(APP_LOG_COLUMNS)
+    )
+    return activity.read_silences(spark, f"{run_dir}/activity", gap).withColumnRenamed("who", "machine")
+
+
+def error_followups(spark: SparkSession, folder: str) -> DataFrame:
+    """Application errors, each with the first web error on its machine within ten minutes."""
+    run_dir = new_run_dir(spark, "followups")
+    activity.store_errors(spark, _stream(spark, folder, LOG_TOPICS), f"{run_dir}/errors", f"{run_dir}/checkpoint")
+    return activity.read_followups(spark, f"{run_dir}/errors", *LOG_TOPICS, within_seconds=600)
+
+
 def run_consumer_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Every configured consumer route run once by its mode, with a report per route.
 

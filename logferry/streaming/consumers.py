@@ -81,7 +81,7 @@ class RouteRun:
         self.counts[name] = self.counts.get(name, 0) + int(value or 0)
 
 
-def _run(
+def run_route(
     run: RouteRun, spark: SparkSession, writer: DataStreamWriter, checkpoint: str, available_now: bool, processing_time: str | None
 ) -> RouteRun:
     """Start a route's query; with ``available_now`` wait for its end and take its exact counts."""
@@ -182,7 +182,7 @@ def topic_to_keyed(
             if reused:
                 observed.unpersist()
 
-    return _run(run, spark, lines.writeStream.foreachBatch(upsert), checkpoint, available_now, processing_time)
+    return run_route(run, spark, lines.writeStream.foreachBatch(upsert), checkpoint, available_now, processing_time)
 
 
 def topic_to_table(
@@ -217,7 +217,7 @@ def topic_to_table(
         batch.write.mode("overwrite").orc(f"{folder}/{route}-{batch_id}")
         spark.catalog.refreshTable(table_identifier(database, table))
 
-    return _run(run, spark, rows.writeStream.foreachBatch(append), checkpoint, available_now, processing_time)
+    return run_route(run, spark, rows.writeStream.foreachBatch(append), checkpoint, available_now, processing_time)
 
 
 def topic_to_layouts(
@@ -257,7 +257,7 @@ def topic_to_layouts(
         finally:
             lines.unpersist()
 
-    return _run(RouteRun(), spark, parsed_lines(records).writeStream.foreachBatch(land), checkpoint, available_now, processing_time)
+    return run_route(RouteRun(), spark, parsed_lines(records).writeStream.foreachBatch(land), checkpoint, available_now, processing_time)
 
 
 WINDOW_SCHEMA = "machine string, window_start timestamp, lines bigint, errors bigint, batch bigint"
@@ -295,7 +295,7 @@ def machine_windows(
         rows.write.mode("overwrite").parquet(f"{output}/{batch_id}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(store)
-    return _run(RouteRun(), spark, writer, checkpoint, available_now, processing_time)
+    return run_route(RouteRun(), spark, writer, checkpoint, available_now, processing_time)
 
 
 def read_machine_windows(spark: SparkSession, output: str) -> DataFrame:
@@ -332,7 +332,7 @@ def topic_to_files(
                 "overwrite"
             ).parquet(f"{manifest}/batch={batch_id}")
 
-    return _run(run, spark, decoded.writeStream.foreachBatch(archive), checkpoint, available_now, processing_time)
+    return run_route(run, spark, decoded.writeStream.foreachBatch(archive), checkpoint, available_now, processing_time)
 
 
 def trace_stream(records: DataFrame) -> DataFrame:
@@ -359,6 +359,6 @@ def topic_to_console(
     traced = trace_stream(records)
     if transcript is not None:
         writer = traced.writeStream.format("parquet").option("path", transcript)
-        _run(RouteRun(), spark, writer, f"{checkpoint}-transcript", available_now, processing_time)
+        run_route(RouteRun(), spark, writer, f"{checkpoint}-transcript", available_now, processing_time)
     writer = traced.writeStream.format("console").option("truncate", "false").option("numRows", str(num_rows))
-    return _run(run, spark, writer, checkpoint, available_now, processing_time)
+    return run_route(run, spark, writer, checkpoint, available_now, processing_time)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import re
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -702,3 +703,113 @@ def consume_and_commit(routes, commits, recs):
                 read = [o for o in there if o >= start]
                 out.append((g["group_id"], topic, part, len(read), max(read) + 1 if read else start))
     return out
+
+
+def is_error(level):
+    return level.strip(" ").upper() in ("ERROR", "FATAL")
+
+
+def user_sessions(recs, gap=dt.timedelta(minutes=30)):
+    seen = defaultdict(list)
+    for r, _, line in topic_lines(distinct_records(recs).values(), {"logs.app", "logs.web"}):
+        f = fields(line)
+        if len(f) == 7 and f[4]:
+            seen[f[4]].append((r["timestamp"], is_error(f[1])))
+    out = []
+    for user, lines_ in seen.items():
+        lines_.sort()
+        for i, (at, error) in enumerate(lines_):
+            if i == 0 or at - lines_[i - 1][0] > gap:
+                out.append([user, at, at, 0, 0])
+            out[-1][2:] = [at, out[-1][3] + 1, out[-1][4] + error]
+    return [tuple(s) for s in out]
+
+
+def silent_machines(recs, gap=dt.timedelta(hours=1)):
+    audit = [r for r in recs if r["topic"] == "logs.audit"]
+    newest, seen = max((r["timestamp"] for r in audit), default=None), defaultdict(set)
+    for r, _, line in topic_lines(audit):
+        f = fields(line)
+        if len(f) == 11:
+            seen[f[4]].add(r["timestamp"])
+    out = []
+    for machine, times in seen.items():
+        times = sorted(times)
+        out += [(machine, a, b) for a, b in zip(times, times[1:]) if b - a > gap]
+        if newest - times[-1] > gap:
+            out.append((machine, times[-1], None))
+    return out
+
+
+def error_followups(recs, within=dt.timedelta(minutes=10)):
+    errors = []
+    for r, pos, line in topic_lines(distinct_records(recs).values(), {"logs.app", "logs.web"}):
+        f = fields(line)
+        if len(f) == 7 and is_error(f[1]):
+            errors.append((r["topic"], r["partition"], r["offset"], pos, f[2], r["timestamp"]))
+    web = defaultdict(list)
+    for topic, *_, machine, at in errors:
+        if topic == "logs.web":
+            web[machine].append(at)
+    return [
+        (*place, machine, at, min((w for w in web[machine] if at <= w <= at + within), default=None))
+        for topic, *place, machine, at in errors if topic == "logs.app"
+    ]
+
+
+def log_message_templates(app):
+    messages = [re.findall(r"[^ \t\r\n]+", r["LogMessage"]) for r in app if r["LogMessage"] is not None]
+    sizes, tokens = Counter(map(len, messages)), Counter((len(m), i, t) for m in messages for i, t in enumerate(m))
+    templates = Counter(
+        (" ".join(t if 20 * tokens[len(m), i, t] >= sizes[len(m)] else "<*>" for i, t in enumerate(m)), len(m)) for m in messages
+    )
+    return [(*template, n) for template, n in templates.items()]
+
+
+def log_report_with_subtotals(app):
+    groups = Counter()
+    for r in app:
+        at = log_time(r["LogDate"])
+        place = (at.date() if at else None, r["LogMachineName"], r["LogLevel"])
+        groups.update((depth, *place[:depth], *[None] * (3 - depth)) for depth in range(4))
+    return [(*g, n) for g, n in groups.items()]
+
+
+def outage_log_lines(remote, app):
+    logged = defaultdict(list)
+    for r in app:
+        if (at := log_time(r["LogDate"])) and r["LogMachineName"] is not None:
+            logged[r["LogMachineName"]].append((at, r["LogLevel"] is not None and is_error(r["LogLevel"])))
+    out = []
+    for r in remote:
+        if r["c1"] is not None and (start := r["updated_at"]) is not None:
+            start = start.replace(tzinfo=start.tzinfo or dt.timezone.utc)
+            inside = [error for at, error in logged[r["c1"]] if start <= at < start + dt.timedelta(hours=4)]
+            out.append((r["row_id"], r["c1"], len(inside), sum(inside)))
+    return out
+
+
+def active_users_over_hours(app):
+    """Exact numbers."""
+    users = defaultdict(set)
+    for r in app:
+        if r["LogUser"] is not None and (at := log_time(r["LogDate"])):
+            users[at.replace(minute=0, second=0)].add(r["LogUser"])
+    back = lambda h, n: len(set().union(*(users.get(h - dt.timedelta(hours=i), set()) for i in range(n))))
+    return {h: (back(h, 1), back(h, 24), back(h, 168)) for h in users}
+
+
+def operation_sequences(app):
+    done, users = defaultdict(set), defaultdict(set)
+    for r in app:
+        if r["LogUser"] is not None and r["LogOperation"] is not None and (at := log_time(r["LogDate"])):
+            done[r["LogUser"]].add((at, r["LogOperation"]))
+    for user, rows_ in done.items():
+        for at, a in rows_:
+            for then, b in rows_:
+                if at < then:
+                    users[a, b, None].add(user)
+                    for later, c in rows_:
+                        if then < later:
+                            users[a, b, c].add(user)
+    return [(*ops, len(u)) for ops, u in users.items()]

@@ -14,7 +14,7 @@ from logferry.sinks import catalog as catalog_sink
 from logferry.sources.catalog import read_table
 from logferry.sources.keyed import KeyedTable
 from logferry.sources.topics import TopicTable, read_topic_stream
-from logferry.streaming import consumers
+from logferry.streaming import activity, consumers
 from logferry.streaming.routes import run_consumer_routes
 from logferry.streaming.positions import end_offsets, from_positions, saved_positions
 from tests import model
@@ -142,6 +142,18 @@ def test_machine_windows_do_not_depend_on_micro_batches(spark, tmp_root):
         same_multiset(consumers.read_machine_windows(spark, f"{run}/out"), want)
 
 
+def test_activity_does_not_depend_on_micro_batches(spark, tmp_root):
+    table, _ = _topic_files(spark, tmp_root, 5)
+    recs, run = model.rows(f"{data_root()}/sf0.01", "topic_records"), f"{tmp_root}/run-{uuid.uuid4().hex}"
+    for _ in range(2):  # the second run finds nothing new
+        stream = read_topic_stream(spark, table, topics=jobs.LOG_TOPICS, max_files_per_trigger=1)
+        activity.store_activity(spark, stream, f"{run}/users", f"{run}/ck", who_field=4, gap_seconds=1800)
+        same_multiset(activity.read_sessions(spark, f"{run}/users", 1800).where("who <> ''"), model.user_sessions(recs))
+        stream = read_topic_stream(spark, table, topics=jobs.LOG_TOPICS, max_files_per_trigger=2)
+        activity.store_errors(spark, stream, f"{run}/errors", f"{run}/ck-errors")
+        same_multiset(activity.read_followups(spark, f"{run}/errors", *jobs.LOG_TOPICS, 600), model.error_followups(recs))
+
+
 def test_latest_start_reads_only_new_records(spark, tmp_root):
     folder = f"{tmp_root}/topics-{uuid.uuid4().hex}"
     src = spark.read.parquet(f"{data_root()}/sf0.01/topic_records.parquet").where(F.col("topic") == "logs.web")
