@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logferry.llm.rows import ROW_KEY, row_key, without
 from logferry.llm.words import LETTERS_AND_DIGITS, split_words
 
 HIT_TYPE = "id long, n_words long, starts array<long>, ends array<long>, items array<string>"
@@ -125,13 +126,15 @@ def n_hit() -> Column:
     return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, x: total + x)
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents without any benchmark passage, with all their columns.
 
-    Rows with a NULL id cannot be told apart and stay.
+    Rows that share an id are each judged by their own text.  Rows with a NULL id cannot be told
+    apart and stay.
     """
-    hits = benchmark_hits(documents, benchmark, id_col=id_col, **options).where(F.size("starts") > 0)
-    return documents.join(hits.select(F.col("id").alias(id_col)).distinct(), id_col, "left_anti").select(documents.columns)
+    keyed = documents.withColumn(ROW_KEY, row_key(id_col, text_col))
+    hits = benchmark_hits(keyed, benchmark, id_col=ROW_KEY, text_col=text_col, **options)
+    return without(documents, hits.where(F.size("starts") > 0).select("id"), id_col, text_col)
 
 
 def cut_passages(text: str | None, starts: list[int] | None, ends: list[int] | None) -> str | None:

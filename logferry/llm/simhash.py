@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logferry.llm.components import spanning_links, with_components
+from logferry.llm.rows import row_key, without
 from logferry.llm.words import LOWER_ASCII, split_words
 
 _BLOCK = 1 << 15
@@ -50,15 +51,16 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
 
 
 def fingerprints(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4) -> DataFrame:
-    """``id`` and ``fingerprint`` (the 64 bits as a signed long) of every row."""
+    """``id``, ``fingerprint`` (the 64 bits as a signed long) and ``row`` (its row key) of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(t.as_py(), shingle_words) for t in batch.column("text")]
-            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "fingerprint": np.array(prints, np.uint64).view(np.int64)})
+            columns = {"id": batch.column("id"), "fingerprint": np.array(prints, np.uint64).view(np.int64), "row": batch.column("row")}
+            yield pa.RecordBatch.from_pydict(columns)
 
-    rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "id long, fingerprint long")
+    rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("row"))
+    return rows.mapInArrow(run, "id long, fingerprint long, row long")
 
 
 def block_bits(blocks: int) -> list[tuple[int, int]]:
@@ -172,7 +174,7 @@ def fingerprint_links(distinct: DataFrame, budget: int) -> DataFrame:
 def near_duplicates(
     documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_bits: int = 4
 ) -> DataFrame:
-    """``id``, ``fingerprint`` and ``component``: the smallest id reachable over links.
+    """``id``, ``fingerprint``, ``row`` key and ``component``: the smallest id reachable over links.
 
     Two documents link if their fingerprints differ in at most ``max_bits`` bits.  One row per
     input row; a row with a NULL id gets the component of its fingerprint (NULL if no row of
@@ -181,12 +183,15 @@ def near_duplicates(
     prints = fingerprints(documents, id_col=id_col, text_col=text_col, shingle_words=shingle_words).checkpoint()
     nodes = prints.groupBy("fingerprint").agg(F.min("id").alias("node")).where("node is not null")
     components = with_components(nodes, fingerprint_links(nodes, max_bits))
-    return prints.join(components.select("fingerprint", "component"), "fingerprint", "left").select("id", "fingerprint", "component")
+    return prints.join(components.select("fingerprint", "component"), "fingerprint", "left").select("id", "fingerprint", "row", "component")
 
 
-def drop_near_duplicates(documents: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id, with all
-    its columns.  Rows with a NULL id stay."""
-    found = near_duplicates(documents, id_col=id_col, **options)
-    dropped = found.where("id <> component").select(F.col("id").alias(id_col)).distinct()
-    return documents.join(dropped, id_col, "left_anti").select(documents.columns)
+    its columns.
+
+    Rows with a NULL id stay.  Rows that share id and text are one document, so they stay or go
+    together; where only the id is shared, each is judged by its own text.
+    """
+    found = near_duplicates(documents, id_col=id_col, text_col=text_col, **options)
+    return without(documents, found.where("id <> component").select("row"), id_col, text_col)
