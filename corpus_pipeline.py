@@ -3,6 +3,10 @@
 Each stage takes the session, what the stage before it kept, and the folder of input tables
 (``labels`` and ``benchmark`` are read from it).  ``run`` applies them in order and writes each
 stage's result, so that a later stage never repeats an earlier one.
+
+The filtering stages judge every row by its own text, so repeated ids lose nothing; rows that share
+both id and text are one document, which stays or goes as a whole.  Rows with a NULL id pass them
+unchanged.  A NULL text counts as empty.  Empty tables give empty results.
 """
 
 from __future__ import annotations
