@@ -39,6 +39,37 @@ def test_recall_falls_slowly_as_pruning_is_relaxed():
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     asked = points[:200]
     tree = neighbours.Tree.of(points)
+
+    def nearest_of(tree, asked, relax):
+        query, place = tree.search(asked, 10, relax)
+        return [place[query == q] for q in range(len(asked))]
+
     true = np.argsort(-asked @ points.T, axis=1)[:, :10]
-    recall = [np.mean([len(set(a) & set(b)) / 10 for a, b in zip(tree.search(asked, 10, f)[0], true)]) for f in (1.0, 0.5)]
+    recall = [np.mean([len(set(a) & set(b)) / 10 for a, b in zip(nearest_of(tree, asked, f), true)]) for f in (1.0, 0.5)]
     assert recall[0] == 1 and recall[1] > 0.9
+
+
+@pytest.mark.parametrize("shard_values", [4_000_000, 1500])
+def test_equal_scores_go_to_the_smallest_ids(spark, shard_values):
+    rng = np.random.default_rng(4)
+    base = rng.integers(1, 9, 8).astype(float)
+    rows = [(i, (base * 2.0 ** (i % 7 - 3)).tolist()) for i in range(300)]  # scaled by powers of two: exactly the same cosine
+    rows += [(1000 + i, v.tolist()) for i, v in enumerate(rng.normal(size=(600, 8)))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+    got = neighbours.nearest(df.where("vec_id in (0, 3, 250)"), df, k=5, shard_values=shard_values).collect()
+    found = {q: [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == q] for q in (0, 3, 250)}
+    assert found == {0: [1, 2, 3, 4, 5], 3: [0, 1, 2, 4, 5], 250: [0, 1, 2, 3, 4]}
+
+
+def test_queries_skip_the_cells_of_other_clusters(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(12, 10))
+    vectors = [(i, (centres[i % 12] + 0.05 * rng.normal(size=10)).tolist()) for i in range(2400)]
+    df = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    seen = spark.sparkContext.accumulator(0)
+    search = neighbours._best_of_shard
+    monkeypatch.setattr(neighbours, "_best_of_shard", lambda asked, known, *rest: (seen.add(len(asked)), search(asked, known, *rest))[1])
+    got = neighbours.nearest(df.where("vec_id % 20 = 0"), df, shard_values=800).collect()  # 31 pivots
+    asked = [i for i in range(0, 2400, 20)]
+    assert {(r.query_id, r.rank, r.vec_id, round(r.score, 9)) for r in got} == plain(vectors, asked, 5)
+    assert seen.value < 31 * len(asked) / 2
