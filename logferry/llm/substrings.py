@@ -2,7 +2,8 @@
 
 Every window of words has an anchor: the run of ``ANCHOR_WORDS`` words in it with the smallest
 hash.  Equal windows have equal anchors, so passages are dealt out by anchor and only those that
-share one are compared, each shard through an FM-index of its own.  A passage that occurs many
+share one are compared.  Each shard has an FM-index of the windows that stand there first, and all
+others are streamed through it.  A passage that occurs many
 times is indexed once, at its first place; all its later places are repeats.  An anchor that
 is very common would make a shard too large, so its windows are dealt out one by one instead, by
 all their words, and a task passes a window on only if it has met no earlier place of it.  However
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logferry.llm.fm_index import FMIndex, repeats
+from logferry.llm.fm_index import repeats
 from logferry.llm.words import split_words
 
 ANCHOR_WORDS = 7
@@ -147,17 +148,17 @@ def _repeated_ranges(segments: DataFrame, window: int) -> DataFrame:
         words = np.frombuffer(b"".join(table["words"].to_pylist()), np.uint64)
         ids, starts = table["id"].to_numpy(), table["start"].to_numpy().astype(np.int64)
         lengths = np.array([len(w) // 8 for w in table["words"].to_pylist()], np.int64)
-        index = FMIndex(words, lengths, window)
+        begins = np.cumsum(lengths) - lengths
         common = table["common"].to_numpy()
-        repeated = repeats(index, ids, starts)
-        single = np.flatnonzero(common & ~repeated[index.starts])
+        repeated = repeats(words, lengths, ids, starts, window)
+        single = np.flatnonzero(common & ~repeated[begins])
         if len(single):
             yield ranges(ids[single], starts[single], starts[single] + window, True)
         at = np.flatnonzero(repeated)
-        segment = np.searchsorted(index.starts, at, side="right") - 1
+        segment = np.searchsorted(begins, at, side="right") - 1
         at, segment = at[~common[segment]], segment[~common[segment]]
         if len(at):
-            begin = starts[segment] + at - index.starts[segment]
+            begin = starts[segment] + at - begins[segment]
             first = np.concatenate(([True], (np.diff(at) != 1) | (np.diff(segment) != 0)))
             last = np.append(first[1:], True)
             yield ranges(ids[segment[first]], begin[first], begin[last] + window, False)
@@ -199,7 +200,8 @@ def remove_repeats(
         raise ValueError(f"a window needs more than {ANCHOR_WORDS} words")
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     shared = _runs(rows, window, only_anchors=True).groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    shared = shared.select("anchor", (F.col("n") > common_anchor).alias("common"))
+    # written first, so that Spark can split the join of a very common anchor
+    shared = shared.select("anchor", (F.col("n") > common_anchor).alias("common")).checkpoint()
     runs = _runs(rows, window, only_anchors=False).join(shared, "anchor").checkpoint()
     first = runs.groupBy("anchor", "whole").agg(F.min(F.struct("id", "start")).alias("first"), F.first("windows").alias("windows"), F.first("common").alias("common")).checkpoint()
 

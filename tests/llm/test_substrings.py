@@ -5,7 +5,7 @@ import re
 import numpy as np
 
 from logferry.llm import substrings
-from logferry.llm.fm_index import FMIndex
+from logferry.llm.fm_index import FMIndex, repeats
 
 
 def plain(rows, window=20):
@@ -63,15 +63,25 @@ def test_null_ids_and_empty_table(spark):
     assert substrings.remove_repeats(df.where("false")).collect() == []
 
 
-def test_backward_search_groups_equal_windows():
+def test_backward_search_finds_the_indexed_windows_only():
     rng = np.random.default_rng(1)
-    segments = [rng.integers(0, 3, n).astype(np.uint64) for n in (30, 5, 4, 90, 3)]
+    segments = [rng.integers(0, 4, n).astype(np.uint64) for n in (30, 5, 4, 90, 4)]
     index = FMIndex(np.concatenate(segments), np.array([len(s) for s in segments]), 4)
-    by_group, by_words = {}, {}
-    for at, group in enumerate(index.matches().tolist()):
-        if group >= 0:
-            by_group.setdefault(group, set()).add(at)
-    for start, s in zip(index.starts, segments):
-        for k in range(len(s) - 3):
-            by_words.setdefault(tuple(s[k : k + 4]), set()).add(int(start) + k)
-    assert sorted(map(sorted, by_group.values())) == sorted(map(sorted, by_words.values()))
+    known = {tuple(s[k : k + 4]) for s in segments for k in range(len(s) - 3)}
+    streamed = rng.integers(0, 5, 3000).astype(np.uint64)  # word 4 is not in the index
+    got = index.holds(streamed, np.arange(len(streamed) - 3))
+    assert got.tolist() == [tuple(streamed[k : k + 4]) in known for k in range(len(streamed) - 3)] and 0 < got.sum() < len(got)
+
+
+def test_first_places_within_a_shard():
+    rng = np.random.default_rng(2)
+    for _ in range(200):
+        lengths = rng.integers(3, 12, 9)
+        words = rng.integers(0, 2, lengths.sum()).astype(np.uint64)
+        ids, starts = rng.integers(0, 4, 9), rng.permutation(9) * 20
+        got, seen, want = repeats(words, lengths, ids, starts, 3), {}, set()
+        places = [(ids[i], starts[i] + k, begin + k) for i, begin in enumerate(np.cumsum(lengths) - lengths) for k in range(lengths[i] - 2)]
+        for doc, word, at in sorted(places):
+            if seen.setdefault(tuple(words[at : at + 3]), at) != at:
+                want.add(at)
+        assert set(np.flatnonzero(got)) == want
