@@ -16,6 +16,14 @@ from logferry.operators.common import broadcast_if_bounded
 SKETCH_ERROR, NEAR_ERRORS = 0.1, 4
 
 
+def normalised(line: Column) -> Column:
+    """In lower case, with white space collapsed; most lines have none to collapse."""
+    uneven = F.contains(line, F.lit("  "))
+    for mark in "\t\r\f\v":
+        uneven |= F.contains(line, F.lit(mark))
+    return F.trim(F.lower(F.when(uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line)))
+
+
 def line_rows(documents: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
     """``id, site, at, key, short`` of every line that is not blank.
 
@@ -23,7 +31,7 @@ def line_rows(documents: DataFrame, id_col: str, text_col: str, site_col: str) -
     has fewer than 16 characters.
     """
     rows = documents.select(F.col(id_col).alias("id"), F.col(site_col).cast("string").alias("site"), F.posexplode(F.split(F.col(text_col), "\n")).alias("at", "line"))
-    rows = rows.withColumn("line", F.trim(F.regexp_replace(F.lower("line"), r"\s+", " "))).where("line <> ''")
+    rows = rows.withColumn("line", normalised(F.col("line"))).where("line <> ''")
     return rows.select("id", "site", "at", F.xxhash64("line").alias("key"), (F.length("line") < 16).alias("short"))
 
 
