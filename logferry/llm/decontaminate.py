@@ -69,7 +69,7 @@ def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def benchmark_hits(
     documents: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-    item_col: str = "item_id", item_text_col: str = "text", n: int = 10, block_chars: int = 50_000_000,
+    item_col: str = "item_id", item_text_col: str = "text", n: int = 10, block_chars: int = 10_000_000,
 ) -> DataFrame:
     """Which words of each document lie inside a benchmark passage.
 
