@@ -4,8 +4,8 @@ Commands:
 
 * ``consume`` - run every configured consumer route, once over what the topics hold (default)
   or continuously with ``--continuous``.
-* ``produce`` - publish text files, a keyed table or a warehouse table to a topic with the
-  topic's delivery settings.
+* ``produce`` - publish text files, a keyed table, a warehouse table or several of them to a topic
+  with the topic's delivery settings.
 * ``job`` - run one job of ``logferry.jobs`` over a folder of input tables and show or save it.
 """
 
@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from logferry import jobs
 from logferry.plans.publishing import file_messages, keyed_messages, publish_messages, table_messages
@@ -23,15 +24,16 @@ from logferry.sources.catalog import read_table
 from logferry.sources.files import read_text_lines
 from logferry.sources.keyed import KeyedTable, read_cells
 from logferry.sources.topics import KafkaEndpoint, TopicTable
+from logferry.streaming.commits import consume_and_commit
 from logferry.streaming.routes import RouteRoots, run_consumer_routes, start_consumer_routes
 
 
 def job_functions() -> dict[str, object]:
-    """Public jobs of ``logferry.jobs``: functions of (spark, folder)."""
+    """Public jobs of ``logferry.jobs``: functions of (spark, folder), other arguments being optional."""
     found = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if fn.__module__ == jobs.__name__ and not name.startswith("_"):
-            if list(inspect.signature(fn).parameters) == ["spark", "folder"]:
+            if list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"] and inspect.signature(fn).return_annotation == "DataFrame":
                 found[name] = fn
     return found
 
@@ -65,18 +67,25 @@ def build_parser() -> argparse.ArgumentParser:
     consume.add_argument("--database-root", help="folder for warehouse databases created by routes")
     consume.add_argument("--continuous", action="store_true", help="keep consuming until stopped")
     consume.add_argument("--max-files", type=int, help="most files a micro-batch takes from a topic table")
-    consume.add_argument("--max-offsets", type=int, help="most records a micro-batch takes from Kafka")
+    consume.add_argument("--max-offsets", type=int, help="most offsets a micro-batch takes from Kafka, or a step from each partition with --commit-log")
+    consume.add_argument("--commit-log", help="start every group from its position in this log, and commit the new ones there")
     consume.add_argument("--trigger", help="processing-time trigger for --continuous, e.g. '10 seconds'")
 
     produce = sub.add_parser("produce", help="publish files, a keyed table or a warehouse table")
-    produce.add_argument("--from", dest="origin", choices=["file", "keyed", "table"], required=True)
-    produce.add_argument("--path", help="text files (file) or keyed table folder (keyed)")
-    produce.add_argument("--cells", help="plain Parquet cell table to publish instead of --path (keyed)")
+    produce.add_argument(
+        "--from", dest="origins", choices=["file", "keyed", "table"], nargs="+", required=True, help="what to publish, in one run"
+    )
+    produce.add_argument("--path", help="text files (file), or keyed table folder (keyed) without --keyed")
+    produce.add_argument("--keyed", help="keyed table folder (keyed)")
+    produce.add_argument("--cells", help="plain Parquet cell table to publish instead of a keyed table (keyed)")
     produce.add_argument("--database", help="warehouse database (table)")
     produce.add_argument("--table", help="warehouse table (table)")
     produce.add_argument("--topic", required=True)
     produce.add_argument("--key", help="message key; messages are unkeyed without it")
-    produce.add_argument("--form", help="keyed: json (default) or summary; table: bracketed (default) or delimited")
+    produce.add_argument(
+        "--form", nargs="+", default=[], choices=["json", "summary", "bracketed", "delimited"],
+        help="keyed: json (default) or summary; table: bracketed (default) or delimited",
+    )
     produce.add_argument("--specs", required=True, help="topic specification table (Parquet)")
     produce.add_argument("--target", help="topic table folder to publish to")
     produce.add_argument("--bootstrap-servers", help="Kafka brokers instead of a topic table")
@@ -98,6 +107,13 @@ def build_parser() -> argparse.ArgumentParser:
 def _consume(spark: SparkSession, args) -> None:
     routes = spark.read.parquet(args.routes)
     source = _source(args)
+    if args.commit_log:
+        if args.continuous or args.bootstrap_servers:
+            raise SystemExit("--commit-log goes with a topic table and without --continuous")
+        roots = RouteRoots(args.keyed_root, args.archive_root, args.checkpoint_root, args.database_root)
+        moved = consume_and_commit(spark, source, routes, args.commit_log, roots, max_offsets=args.max_offsets)
+        moved.orderBy("group_id", "topic", "partition").show(moved.count(), truncate=False)
+        return
     if args.continuous:
         roots = RouteRoots(
             args.keyed_root, args.archive_root, args.checkpoint_root, args.database_root,
@@ -117,14 +133,16 @@ def _consume(spark: SparkSession, args) -> None:
 
 
 def _produce(spark: SparkSession, args) -> None:
-    if args.origin == "file":
-        msgs = file_messages(read_text_lines(spark, args.path), args.topic, args.key)
-    elif args.origin == "keyed":
-        cells = spark.read.parquet(args.cells) if args.cells else read_cells(spark, KeyedTable(args.path))
-        msgs = keyed_messages(cells, args.topic, args.key, form=args.form or "json")
-    else:
+    frames = []
+    if "file" in args.origins:
+        frames.append(file_messages(read_text_lines(spark, args.path), args.topic, args.key))
+    if "keyed" in args.origins:
+        cells = spark.read.parquet(args.cells) if args.cells else read_cells(spark, KeyedTable(args.keyed or args.path))
+        frames.append(keyed_messages(cells, args.topic, args.key, form="summary" if "summary" in args.form else "json"))
+    if "table" in args.origins:
         rows = read_table(spark, args.database, args.table)
-        msgs = table_messages(rows, args.topic, args.key, form=args.form or "bracketed")
+        frames.append(table_messages(rows, args.topic, args.key, form="delimited" if "delimited" in args.form else "bracketed"))
+    msgs = reduce(DataFrame.unionByName, frames)
     if args.bootstrap_servers:
         target = _kafka(args)
     elif args.target:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logferry.functions.render import keyed_row_json, keyed_row_summary
@@ -25,10 +25,10 @@ from logferry.operators import warehouse as warehouse_ops
 from logferry.plans.publishing import fan_in_messages, keyed_messages, publish_messages, table_messages
 from logferry.schemas import APP_LOG_COLUMNS, DEFAULT_FAMILY, LOG_RECORD_COLUMNS, VERSION_TYPE
 from logferry.sinks import catalog as catalog_sink
-from logferry.sinks.keyed import compact_into, ensure_keyed_table, upsert_records
+from logferry.sinks.keyed import append_cells, compact_into, ensure_keyed_table, upsert_records
 from logferry.sinks.topics import TopicSettings, messages, publish, settings_for, write_in_parts
 from logferry.sources.catalog import read_table, table_identifier
-from logferry.sources.keyed import KeyedTable, read_cells
+from logferry.sources.keyed import KeyedTable, read_cells, versioned
 from logferry.sources.files import is_folder
 from logferry.sources.topics import KafkaEndpoint, TopicTable, decode_records, read_topic_records, read_topic_stream
 from logferry.streaming import activity, consumers
@@ -340,6 +340,24 @@ def keyed_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return read_cells(spark, target).select("row_key", "family", "qualifier", "value", "ts_ms")
 
 
+def written_in_second_half_hours() -> Column:
+    """Versions written from minute 30 of a UTC hour to its end."""
+    return F.pmod(F.col("ts_ms"), F.lit(3_600_000)) >= 1_800_000
+
+
+def keyed_rollback(spark: SparkSession, folder: str, faulty: Column | None = None) -> DataFrame:
+    """The keyed table written anew without the versions of a faulty load, and what that changes.
+
+    ``faulty`` tells those versions by their columns; by default an hourly load that ran in the
+    second half of every hour.  The source table is only read.
+    """
+    cells, faulty = _cells(spark, folder), faulty if faulty is not None else written_in_second_half_hours()
+    target = KeyedTable(f"{new_run_dir(spark, 'rollback')}/restored")
+    ensure_keyed_table(spark, target, DEFAULT_FAMILY)
+    append_cells(target, versioned(cells.where(~faulty)))
+    return keyed_ops.rollback_effects(cells, faulty)
+
+
 def ensure_keyed_table_job(spark: SparkSession, folder: str) -> DataFrame:
     """Create every configured keyed table twice in a row and report each outcome."""
     routes = table(spark, folder, "consumer_routes")

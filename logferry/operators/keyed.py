@@ -240,3 +240,20 @@ def hourly_upsert_growth(lines: DataFrame, record_hours: DataFrame) -> DataFrame
         F.sum("new_keys").over(running).cast("long").alias("total_keys"),
         "changed_keys",
     )
+
+
+def rollback_effects(cells: DataFrame, faulty: Column) -> DataFrame:
+    """What readers see differently once all versions that are ``faulty`` are gone.
+
+    One row per cell whose current version goes: the number of versions ``removed``, ``old_value``
+    and ``new_value`` (NULL if no version is left).
+    """
+    marked = cells.select("row_key", "family", "qualifier", "ts_ms", "value", faulty.alias("faulty"))
+    per_cell = marked.groupBy("row_key", "family", "qualifier").agg(
+        F.count_if("faulty").alias("removed"),
+        F.max(F.struct("ts_ms", "faulty", "value")).alias("old"),
+        F.max(F.when(~F.col("faulty"), F.struct("ts_ms", "value"))).alias("new"),
+    )
+    return per_cell.where("old.faulty").select(
+        "row_key", "family", "qualifier", "removed", F.col("old.value").alias("old_value"), F.col("new.value").alias("new_value")
+    )

@@ -813,3 +813,15 @@ def operation_sequences(app):
                         if then < later:
                             users[a, b, c].add(user)
     return [(*ops, len(u)) for ops, u in users.items()]
+
+
+def keyed_rollback(cells):
+    versions = defaultdict(list)
+    for c in cells:
+        versions[c["row_key"], c["family"], c["qualifier"]].append((c["ts_ms"], c["value"]))
+    out = []
+    for cell, stored in versions.items():
+        left = [v for v in stored if v[0] % 3_600_000 < 1_800_000]
+        if max(stored) not in left:
+            out.append((*cell, len(stored) - len(left), max(stored)[1], max(left)[1] if left else None))
+    return out
