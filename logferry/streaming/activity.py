@@ -7,6 +7,8 @@ cut, and a query keeps no state but the numbers of the records that it has seen.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -28,7 +30,10 @@ def slot(at: str, seconds: int) -> Column:
     return F.floor(F.unix_micros(at) / F.lit(seconds * 1_000_000))
 
 
-def store_batches(spark: SparkSession, rows: DataFrame, summary, output: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> RouteRun:
+def store_batches(
+    spark: SparkSession, rows: DataFrame, summary: Callable[[DataFrame], DataFrame], output: str, checkpoint: str,
+    available_now: bool = True, processing_time: str | None = None,
+) -> RouteRun:
     """Write ``summary`` of each micro-batch to a folder of its own, which a repeated batch replaces."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
