@@ -20,8 +20,10 @@ from logferry.functions.render import keyed_row_json, keyed_row_summary
 from logferry.functions.text import decode_utf8, split_fields, utc_hour
 from logferry.operators import keyed as keyed_ops
 from logferry.operators import log_reports, parse
+from logferry.operators.json_fields import typed_fields
 from logferry.operators import topics as topic_ops
 from logferry.operators import warehouse as warehouse_ops
+from logferry.plans.erasure import Stores, removal_report, write_without_users
 from logferry.plans.publishing import fan_in_messages, keyed_messages, publish_messages, table_messages
 from logferry.schemas import APP_LOG_COLUMNS, DEFAULT_FAMILY, LOG_RECORD_COLUMNS, VERSION_TYPE
 from logferry.sinks import catalog as catalog_sink
@@ -806,6 +808,24 @@ def error_followups(spark: SparkSession, folder: str) -> DataFrame:
     return activity.read_followups(spark, f"{run_dir}/errors", *LOG_TOPICS, within_seconds=600)
 
 
+def users_to_erase() -> list[str]:
+    """Every tenth of the first 5,000 user ids, from ``u00007`` on."""
+    return [f"u{n:05}" for n in range(7, 5000, 10)]
+
+
+def erase_users(spark: SparkSession, folder: str, users: list[str] | None = None) -> DataFrame:
+    """Topics, log files, keyed table and warehouse written anew without some users; what each store lost."""
+    users = users_to_erase() if users is None else users
+    stores = Stores(topic_records(spark, folder), _log_lines(spark, folder), _cells(spark, folder), _app_logs(spark, folder))
+    write_without_users(spark, stores, users, new_run_dir(spark, "erasure"), run_database("ops_logs"), "app_logs")
+    return removal_report(stores, users)
+
+
+def typed_event_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Events with one typed column per field of their JSON properties, whatever fields occur."""
+    return typed_fields(table(spark, folder, "events"), "props")
+
+
 def run_consumer_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Every configured consumer route run once by its mode, with a report per route.
 

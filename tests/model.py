@@ -825,3 +825,22 @@ def keyed_rollback(cells):
         if max(stored) not in left:
             out.append((*cell, len(stored) - len(left), max(stored)[1], max(left)[1] if left else None))
     return out
+
+
+def named(text, users):
+    """Ids found with no ASCII letter or digit at either side."""
+    return {u for u in users if u in text and re.search(rf"(?<![0-9A-Za-z]){u}(?![0-9A-Za-z])", text)}
+
+
+def erase_users(recs, log, cells, app, users):
+    removed = Counter()
+    texts = [("topics", line) for r in recs if r["value"] is not None for line in bytes(r["value"]).decode("latin-1").split("\n")]
+    texts += [("files", r["value"] or "") for r in log]
+    texts += [("keyed", f"{c['row_key'] or ''} {c['value'] or ''}") for c in cells]
+    texts += [("warehouse", " ".join(v or "" for v in r.values())) for r in app]
+    candidates = set(users)
+    for store, text in texts:
+        # the ids to try are those whose digits stand in the text at all
+        for user in named(text, candidates & {f"u{d}" for d in re.findall(r"u(\d{5})", text)}):
+            removed[user, store] += 1
+    return [(*k, n) for k, n in removed.items()]
