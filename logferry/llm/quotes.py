@@ -16,6 +16,9 @@ _MARKS = r"^[ \t>]*>[ \t]?"
 # A line that only introduces a quotation, such as "On 3 May, A wrote:".
 _INTRODUCTION = r"(?i)^[ \t]*(?:on\b.*\bwrote|.*\b(?:schrieb|a écrit|escribió)\b.*)[ \t]*:[ \t]*$"
 _SENTENCE_END = r"[.!?]+\s+|[。！？]+"
+# Marks of ends within normalised text, and all else that is neither a word nor a single space.
+_SENTENCE, _LINE = "\x01", "\x02"
+_NO_WORD = r" *[^\p{L}\p{N} \x01\x02][^\p{L}\p{N}\x01\x02]*|  +"
 _TELLING_CHARS = 16
 
 
@@ -33,55 +36,66 @@ def quote_levels(text: Column) -> Column:
     return F.filter(marked, lambda x: F.trim(x["line"]) != "")
 
 
-def passage_rows(messages: DataFrame) -> DataFrame:
-    """``group, sent, id, first, level, text, next_level, next_text`` of every passage of
-    ``messages``; ``first`` is its place among the lines, and ``next`` the passage after it.  Runs
-    are found by comparing neighbours, in one pass over a message."""
-    rows = messages.select("group", "sent", "id", quote_levels(F.col("text")).alias("lines"))
-    starts = F.filter(F.transform("lines", lambda x, i: F.when(
+def with_passages(messages: DataFrame) -> DataFrame:
+    """Adds ``passages`` to ``messages``: an array of ``struct<level, words>``, in the text's order.
+
+    ``words`` is the passage in lower case without anything but letters and digits, with marks left
+    where sentences and lines end.
+    """
+    rows = messages.withColumn("lines", quote_levels(F.col("text")))
+    # runs of one level are found by comparing neighbours, in one pass over a message
+    rows = rows.withColumn("starts", F.filter(F.transform("lines", lambda x, i: F.when(
         (i == 0) | (F.get(F.col("lines"), i - 1)["level"] != x["level"]), i
-    )), lambda i: i.isNotNull())
-    rows = rows.select("*", starts.alias("starts"))
-    rows = rows.select("group", "sent", "id", "lines", "starts", F.posexplode("starts").alias("nth", "first"))
-    after = F.get("starts", F.col("nth") + 1)
+    )), lambda i: i.isNotNull()))
 
-    def text(start: Column, end: Column) -> Column:
-        part = F.slice("lines", start + 1, F.coalesce(end, F.size("lines")) - start)
-        return F.array_join(F.transform(part, lambda x: x["line"]), "\n")
+    def passage(first: Column, nth: Column) -> Column:
+        after = F.coalesce(F.get("starts", nth + 1), F.size("lines"))
+        text = F.array_join(F.transform(F.slice("lines", first + 1, after - first), lambda x: x["line"]), "\n")
+        return F.struct(F.get("lines", first)["level"].alias("level"), marked_words(text).alias("words"))
 
-    return rows.select(
-        "group", "sent", "id", "first", F.get("lines", "first")["level"].alias("level"), text(F.col("first"), after).alias("text"),
-        F.get("lines", after)["level"].alias("next_level"), text(after, F.get("starts", F.col("nth") + 2)).alias("next_text"),
-    )
+    return rows.withColumn("passages", F.transform("starts", passage)).drop("lines", "starts")
 
 
-def plain_words(text: Column) -> Column:
-    """The text in lower case without anything but letters and digits."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+def marked_words(text: Column) -> Column:
+    ends = F.translate(F.regexp_replace(F.lower(text), _SENTENCE_END, _SENTENCE), "\n", _LINE)
+    return F.regexp_replace(ends, _NO_WORD, " ")
 
 
 def unit_rows(messages: DataFrame) -> DataFrame:
-    """``group, sent, id, level, key, context`` of all that can be recognised in ``messages``.
+    """``group, span, sent, id, level, key, context`` of all that can be recognised in ``messages``.
 
     That is each whole passage, its sentences and the parts of its lines.  Of a quoted passage,
     short parts such as a greeting or a name only count if it has no longer ones.  With
     ``context`` set, the key is that of a passage together with the one that it answers.
+
+    A text is parsed once, and only keys leave its row.
     """
-    passages = passage_rows(messages).withColumn("words", plain_words(F.col("text")))
-    parts = F.concat(F.split(F.translate("text", "\n", " "), _SENTENCE_END), F.split("text", rf"{_SENTENCE_END}|\n"))
-    parts = passages.select("*", F.array_distinct(F.transform(parts, plain_words)).alias("parts"))
-    long = F.filter("parts", lambda x: F.length(x) >= _TELLING_CHARS)
-    parts = parts.select("*", F.when(F.col("level") > 0, long).alias("long"))
-    parts = parts.select("*", F.when(F.size("long") > 0, F.col("long")).otherwise(F.col("parts")).alias("chosen"))
-    units = parts.select("group", "sent", "id", "level", F.explode(F.array_union("chosen", F.array("words"))).alias("unit")).where("unit <> ''")
-    units = units.select("group", "sent", "id", "level", F.xxhash64("unit").alias("key"), F.lit(False).alias("context"))
-    answer = F.col("level") < F.col("next_level")
-    words, other = F.col("words"), plain_words(F.col("next_text"))
-    pairs = passages.where("abs(level - next_level) = 1").select(
-        "group", "sent", "id", F.least("level", "next_level").alias("level"),
-        F.when(answer, F.xxhash64(words, other)).otherwise(F.xxhash64(other, words)).alias("key"), F.lit(True).alias("context"),
-    )
-    return units.union(pairs)
+    def forms(p: Column) -> Column:
+        sentences = F.split(F.regexp_replace(p["words"], f"[ {_LINE}]+", " "), _SENTENCE)
+        parts = F.concat(sentences, F.split(p["words"], f"[{_LINE}{_SENTENCE}]"))
+        whole = F.trim(F.regexp_replace(p["words"], f"[ {_LINE}{_SENTENCE}]+", " "))
+        return F.struct(p["level"].alias("level"), whole.alias("whole"), F.array_distinct(F.transform(parts, F.trim)).alias("parts"))
+
+    def with_long(p: Column) -> Column:
+        long = F.when(p["level"] > 0, F.filter(p["parts"], lambda x: F.length(x) >= _TELLING_CHARS))
+        return F.struct(p["level"].alias("level"), p["whole"].alias("whole"), p["parts"].alias("parts"), long.alias("long"))
+
+    def unit(level: Column, key: Column, context: bool) -> Column:
+        return F.struct(level.alias("level"), key.alias("key"), F.lit(context).alias("context"))
+
+    def units(p: Column) -> Column:
+        chosen = F.array_union(F.when(F.size(p["long"]) > 0, p["long"]).otherwise(p["parts"]), F.array(p["whole"]))
+        return F.transform(F.filter(chosen, lambda x: x != ""), lambda x: unit(p["level"], F.xxhash64(x), False))
+
+    def pair(p: Column, i: Column) -> Column:
+        after = F.get("passages", i + 1)
+        lower, deeper = p["whole"], after["whole"]
+        key = F.when(p["level"] < after["level"], F.xxhash64(lower, deeper)).otherwise(F.xxhash64(deeper, lower))
+        return F.when(F.abs(p["level"] - after["level"]) == 1, unit(F.least(p["level"], after["level"]), key, True))
+
+    rows = with_passages(messages).select("group", "span", "sent", "id", F.transform(F.transform("passages", forms), with_long).alias("passages"))
+    pairs = F.filter(F.transform("passages", pair), lambda x: x.isNotNull())
+    return rows.select("group", "span", "sent", "id", F.inline(F.array_distinct(F.concat(F.flatten(F.transform("passages", units)), pairs))))
 
 
 def latest_writers(units: DataFrame) -> DataFrame:
@@ -121,9 +135,9 @@ def reply_conversations(
     rows = messages.select(
         F.coalesce(group, F.lit("")).alias("group"), F.col(order_col).alias("sent"), F.col(id_col).alias("id"), F.col(text_col).alias("text")
     ).where("id is not null and sent is not null")
-    units = unit_rows(rows).distinct()
     spans = max(1, int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    units = units.repartitionByRange(spans, "sent").withColumn("span", F.spark_partition_id()).checkpoint()
+    in_spans = rows.repartitionByRange(spans, "sent").withColumn("span", F.spark_partition_id())
+    units = unit_rows(in_spans).distinct().checkpoint()
 
     links = latest_writers(units).groupBy("id", "key", "context").agg(F.min(F.struct("level", "original")).alias("link"))
     votes = links.groupBy("id", "link.level", "link.original").agg(F.count_if("context").alias("contexts"), F.count("*").alias("n"))
