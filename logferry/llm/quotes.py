@@ -74,7 +74,7 @@ def unit_rows(messages: DataFrame) -> DataFrame:
         sentences = F.split(F.regexp_replace(p["words"], f"[ {_LINE}]+", " "), _SENTENCE)
         parts = F.concat(sentences, F.split(p["words"], f"[{_LINE}{_SENTENCE}]"))
         whole = F.trim(F.regexp_replace(p["words"], f"[ {_LINE}{_SENTENCE}]+", " "))
-        return F.struct(p["level"].alias("level"), whole.alias("whole"), F.array_distinct(F.transform(parts, F.trim)).alias("parts"))
+        return F.struct(p["level"].alias("level"), whole.alias("whole"), F.array_distinct(F.transform(parts, lambda x: F.trim(x))).alias("parts"))
 
     def with_long(p: Column) -> Column:
         long = F.when(p["level"] > 0, F.filter(p["parts"], lambda x: F.length(x) >= _TELLING_CHARS))
