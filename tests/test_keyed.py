@@ -6,11 +6,12 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from logferry import jobs
 from logferry.functions.render import keyed_row_json, keyed_row_summary
 from logferry.operators import keyed as ops
 from logferry.sinks.keyed import append_cells, ensure_keyed_table, upsert_records
 from logferry.sources.keyed import KeyedTable, read_cells, versioned
-from logferry.schemas import VERSION_TYPE
+from logferry.schemas import KEYED_QUALIFIERS, LOG_RECORD_COLUMNS, VERSION_TYPE
 
 CELLS = "row_key string, family string, qualifier string, value string, ts_ms bigint"
 
@@ -104,3 +105,18 @@ def test_row_key_collisions_count_tuples_and_lines(spark):
     )
     keyed = parse.keyed_lines(lines, keep=[])
     assert [tuple(r) for r in ops.row_key_collisions(keyed).collect()] == [("row-a-b-c-d-e-f-g-h", 2, 3)]
+
+
+def test_reading_a_record_table_shuffles_a_row_key_once(spark, tmp_root):
+    table = KeyedTable(f"{tmp_root}/cells-{uuid.uuid4().hex}")
+    ensure_keyed_table(spark, table, "cf")
+    version = F.struct(F.col("id").alias("ts_us"), F.lit("t").alias("origin"), F.lit(0).alias("part"), F.col("id").alias("seq"), F.lit(0).alias("pos"))
+    for first in (0, 10):
+        records = spark.range(first, first + 20).select("id", *[F.concat(F.lit(c), F.col("id")).alias(c) for c in LOG_RECORD_COLUMNS])
+        upsert_records(table, records, version=version.cast(VERSION_TYPE), key=F.concat(F.lit("row-"), F.col("id") % 25))
+    state = jobs.current_record_cells(spark, table)
+    newest = {f"row-{i % 25}": i for i in range(30)}
+    want = {(key, q, f"{c}{i}") for key, i in newest.items() for q, c in zip(KEYED_QUALIFIERS, LOG_RECORD_COLUMNS)}
+    assert {tuple(r) for r in state.collect()} == want and state.count() == len(want)
+    plan = state._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(row_key#" in plan and "qualifier#" not in plan.split("hashpartitioning(")[1].split(")")[0]
