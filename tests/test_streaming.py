@@ -260,3 +260,14 @@ def test_topic_records_as_a_folder_of_parts(spark, tmp_root):
         spark.read.parquet(f"{src}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
     assert jobs.topic_source(spark, folder).file_glob is None
     assert sorted(spark_rows(jobs.stream_resume_groups(spark, folder))) == sorted(spark_rows(jobs.stream_resume_groups(spark, src)))
+
+
+def _refuse_to_hold(self, *args):
+    raise AssertionError("a micro-batch was to be held in memory")
+
+
+@pytest.mark.parametrize("job", ["quarantine_malformed_lines"])
+def test_no_micro_batch_is_held(spark, monkeypatch, job):
+    monkeypatch.setattr(type(spark.range(0)), "persist", _refuse_to_hold)
+    folder = f"{data_root()}/sf0.001"
+    same_multiset(getattr(jobs, job)(spark, folder), getattr(model, job)(model.rows(folder, "topic_records")))
