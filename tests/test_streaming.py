@@ -271,3 +271,10 @@ def test_no_micro_batch_is_held(spark, monkeypatch, job):
     monkeypatch.setattr(type(spark.range(0)), "persist", _refuse_to_hold)
     folder = f"{data_root()}/sf0.001"
     same_multiset(getattr(jobs, job)(spark, folder), getattr(model, job)(model.rows(folder, "topic_records")))
+
+
+def test_routes_hold_no_micro_batch(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "persist", _refuse_to_hold)
+    folder = f"{data_root()}/sf0.001"
+    want = model.run_consumer_routes(model.rows(folder, "consumer_routes"), model.rows(folder, "topic_records"))
+    same_multiset(jobs.run_consumer_routes(spark, folder), want)
