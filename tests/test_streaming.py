@@ -266,7 +266,7 @@ def _refuse_to_hold(self, *args):
     raise AssertionError("a micro-batch was to be held in memory")
 
 
-@pytest.mark.parametrize("job", ["quarantine_malformed_lines"])
+@pytest.mark.parametrize("job", ["quarantine_malformed_lines", "quarantine_replay"])
 def test_no_micro_batch_is_held(spark, monkeypatch, job):
     monkeypatch.setattr(type(spark.range(0)), "persist", _refuse_to_hold)
     folder = f"{data_root()}/sf0.001"
