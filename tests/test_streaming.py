@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logferry import jobs
 from logferry.schemas import LOG_RECORD_COLUMNS, TOPIC_RECORD_SCHEMA
 from logferry.sinks import catalog as catalog_sink
+from logferry.sinks.keyed import shuffles_sized_for
 from logferry.sources.catalog import read_table
 from logferry.sources.keyed import KeyedTable
 from logferry.sources.topics import TopicTable, read_topic_stream
@@ -278,3 +279,35 @@ def test_routes_hold_no_micro_batch(spark, monkeypatch):
     folder = f"{data_root()}/sf0.001"
     want = model.run_consumer_routes(model.rows(folder, "consumer_routes"), model.rows(folder, "topic_records"))
     same_multiset(jobs.run_consumer_routes(spark, folder), want)
+
+
+def test_upserts_of_a_larger_backlog_have_more_tasks(spark, tmp_root):
+    table, _ = _topic_files(spark, tmp_root, 12)
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    run = f"{tmp_root}/run-{uuid.uuid4().hex}"
+    cells = KeyedTable(f"{run}/cells")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the files are small
+    try:
+        consumers.topic_to_keyed(spark, read_topic_stream(spark, table), cells, f"{run}/ck", quarantine=f"{run}/quarantine")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(spark.read.parquet(cells.cells_path).inputFiles()) > int(configured)  # a task writes one file
+    assert spark.conf.get("spark.sql.shuffle.partitions") == configured
+
+
+def test_shuffles_are_sized_for_their_input(spark):
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions, want in ((1, max(4, int(configured))), (50, 200)):
+        with shuffles_sized_for(spark.range(0, 100, 1, partitions)):
+            assert int(spark.conf.get("spark.sql.shuffle.partitions")) == want
+        assert spark.conf.get("spark.sql.shuffle.partitions") == configured
+
+
+def test_replay_sizes_its_shuffle_for_the_quarantine(spark, tmp_root, monkeypatch):
+    during, run = [], f"{tmp_root}/run-{uuid.uuid4().hex}"
+    row = ("logs.app", 0, 1, dt.datetime(2026, 3, 1), 0, "a|b|c|d|e|f|g", 1)
+    many = spark.createDataFrame([row], consumers.QUARANTINE_SCHEMA).repartition(50)
+    monkeypatch.setattr(consumers, "_quarantined", lambda spark, path: many)
+    monkeypatch.setattr(consumers, "upsert_records", lambda *a, **k: during.append(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    consumers.replay_quarantine(spark, run, KeyedTable(f"{run}/cells"), f"{run}/remaining")
+    assert during == [200]
